@@ -15,8 +15,12 @@ from pyspark.sql.types import StructType
 QUOTED_FIELD = r'"([^"]|"")*"'
 
 # Reader options shared by every CSV read of raw export data: quotes are
-# escaped by doubling, outer spaces are kept, NaN is a number.
+# escaped by doubling, outer spaces are kept, NaN is a number, an empty field
+# is a missing value while a quoted empty field ("") is empty text.  The null
+# marker is a NUL character, which never occurs in text, so only truly empty
+# fields read as null.
 CSV_OPTIONS = {
+    "nullValue": "\u0000",
     "sep": ",",
     "quote": '"',
     "escape": '"',

@@ -291,3 +291,30 @@ def cross_file_resends_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report_by_drop_job(spark: SparkSession, folder: str) -> DataFrame:
     return landing.quality_report_by_drop(tables.drop_lines(spark, folder), tables.drop_files(spark, folder))
+
+
+# Stored layers ---------------------------------------------------------------------------
+
+
+def gold_build_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold from exact silver, written once and published as the dashboard table."""
+    from tradelake.plans import medallion
+
+    root = run_folder(spark, "gold-build")
+    medallion.gold_build(_silver(spark, folder), medallion.Layout(root).gold)
+    return medallion.published(spark)
+
+
+def dashboard_serving_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish gold, then answer the four charts for no selection and every country from the table."""
+    gold_build_job(spark, folder)
+    return dashboard.dashboard_serving(files.table_scan(spark, DASHBOARD_TABLE))
+
+
+def kpi_gold_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five KPI folders from exact silver and read them back as one table."""
+    from tradelake.plans import medallion
+
+    root = run_folder(spark, "kpi")
+    paths = medallion.publish_kpis(_silver(spark, folder), root)
+    return medallion.read_kpis(spark, paths)
