@@ -35,7 +35,8 @@ from tradelake.sources.files import (
 
 log = logging.getLogger("tradelake")
 
-ROWS = F.count(F.lit(1)).alias("rows")
+def _rows():
+    return F.count(F.lit(1)).alias("rows")
 
 
 @dataclass
@@ -71,7 +72,7 @@ class Layout:
 
 
 def write_bronze(bronze: DataFrame, path: str, report: RunReport, fmt: str = DEFAULT_FORMAT) -> None:
-    observed = layer_overwrite(bronze, path, fmt, observe=[ROWS])
+    observed = layer_overwrite(bronze, path, fmt, observe=[_rows()])
     report.rows["bronze"] = observed["rows"]
     report.paths["bronze"] = path
     log.info("bronze rows written: %s", observed["rows"])
@@ -119,7 +120,7 @@ def silver_build(
     report.quality = {r["metric"]: r["value"] for r in quality_report(bronze, raw_cols).collect()}
     log.info("quality report before cleaning: %s", report.quality)
     silver = clean_silver(bronze, exact=exact, rel_err=rel_err, compare=raw_cols, materialize=True)
-    observe = [ROWS] + [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in silver.columns]
+    observe = [_rows()] + [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in silver.columns]
     observed = layer_overwrite(silver, silver_path, fmt, observe=observe)
     report.rows["silver"] = observed.pop("rows")
     report.silver_nulls = {k[len("null_"):]: v for k, v in observed.items()}
@@ -137,7 +138,7 @@ def gold_build(
 ) -> RunReport:
     """Aggregate silver into gold, written once at ``gold_path`` and published as ``table``."""
     report = report or RunReport()
-    observed = publish_table(gold_summary(silver), table, gold_path, fmt, observe=[ROWS])
+    observed = publish_table(gold_summary(silver), table, gold_path, fmt, observe=[_rows()])
     report.rows["gold"] = observed["rows"]
     report.paths["gold"] = gold_path
     log.info("gold rows written: %s, published as %s", observed["rows"], table)
@@ -226,7 +227,7 @@ def publish_kpis(silver: DataFrame, root: str, top_n: int = 10, fmt: str = DEFAU
     paths = {}
     for name, frame in kpi_frames(silver, top_n).items():
         paths[name] = layout.kpi(name)
-        observed = layer_overwrite(frame, paths[name], fmt, observe=[ROWS])
+        observed = layer_overwrite(frame, paths[name], fmt, observe=[_rows()])
         log.info("%s rows written: %s", name, observed["rows"])
     return paths
 
