@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradelake.operators import audit, clean, dashboard, gold, landing, quality
 from tradelake.operators.median import median_frame
@@ -103,8 +102,7 @@ def quantity_parse_failures_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first ``n`` raw rows in the order of all columns (nulls first, NaN highest)."""
-    raw = _raw(spark, folder)
-    return raw.orderBy(*[F.asc_nulls_first(c) for c in raw.columns]).limit(n)
+    return audit.preview(_raw(spark, folder), n)
 
 
 # Cleaning --------------------------------------------------------------------------

@@ -102,3 +102,14 @@ def category_spelling_variants(raw: DataFrame, mode: str, col: str = "product_ca
         .agg(F.count(F.lit(1)).alias("rows"))
         .select("raw_category", trim_spaces(F.coalesce(F.col("raw_category"), F.lit(mode))).alias("clean_category"), "rows")
     )
+
+
+def preview(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:
+    """The first ``n`` rows in a stable order, for inspection.
+
+    By default rows are ordered by all columns in table order, nulls first
+    (text by code point, NaN above every number).  The pick is a distributed
+    top-n: each partition keeps its best ``n`` rows.
+    """
+    order = order_by if order_by is not None else [F.asc_nulls_first(c) for c in df.columns]
+    return df.orderBy(*order).limit(n)

@@ -183,6 +183,15 @@ def apply_fills(repaired: DataFrame, stats: FillStatistics) -> DataFrame:
     return repaired.withColumns(fills)
 
 
+def clean_from_copies(copies: DataFrame, exact: bool = True, rel_err: float = DEFAULT_REL_ERR) -> DataFrame:
+    """Silver rows from distinct rows with copy counts (see ``quality.copy_counts``).
+
+    Steps 2-6 of silver; the grouping already did step 1.
+    """
+    repaired = fix_negatives(parse_quantity(copies.drop("__copies")))
+    return apply_fills(repaired, fill_statistics(repaired, exact, rel_err))
+
+
 def clean_silver(
     raw: DataFrame,
     exact: bool = True,

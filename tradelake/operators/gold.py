@@ -102,15 +102,37 @@ KPI_KEYS = {
 }
 
 
-def kpi_frames(silver: DataFrame, top_n: int = 10) -> dict[str, DataFrame]:
-    """The five gold KPI tables by name."""
-    return {
-        "kpi_by_country": kpi_by_country(silver),
-        "kpi_by_category": kpi_by_category(silver),
-        "kpi_yearly_trend": gold_summary(silver, ("year",)),
-        "kpi_by_region": kpi_by_region(silver),
-        "kpi_top_exporters": kpi_top_exporters(silver, top_n),
+# The four keyed KPIs, and each one's grouping_id over (country,
+# product_category, year, region), most significant bit first.
+KPI_SETS = {
+    "kpi_by_country": ("country", 0b0111),
+    "kpi_by_category": ("product_category", 0b1011),
+    "kpi_yearly_trend": ("year", 0b1101),
+    "kpi_by_region": ("region", 0b1110),
+}
+
+
+def kpi_aggregate(silver: DataFrame, scale: int | None = DEFAULT_SCALE) -> DataFrame:
+    """The measures per country, per category, per year and per region in one pass over silver.
+
+    A grouping-sets aggregate reads silver once; ``gid`` tells the sets apart,
+    so a null key is still a group of its own.
+    """
+    keys = ["country", "product_category", "year", "region"]
+    return silver.groupingSets([[k] for k in keys], *keys).agg(
+        *measures(scale), F.grouping_id(*keys).alias("gid")
+    )
+
+
+def kpi_frames(silver: DataFrame, top_n: int = 10, aggregate: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five gold KPI tables by name, all cut from one grouping-sets aggregate."""
+    agg = aggregate if aggregate is not None else kpi_aggregate(silver)
+    frames = {
+        name: agg.where(F.col("gid") == gid).select(key, "total_export_value", "avg_growth_rate", "transaction_count")
+        for name, (key, gid) in KPI_SETS.items()
     }
+    frames["kpi_top_exporters"] = top_by_value(frames["kpi_by_country"], "country", top_n)
+    return frames
 
 
 def kpi_union(frames: dict[str, DataFrame]) -> DataFrame:

@@ -157,9 +157,7 @@ def quality_report_by_drop(
     """
     daily = batch_dates(files, prefix).where(F.col("batch_date").isNotNull()).select("file_name", "batch_date")
     rows = parse_drop_lines(lines.select("file_name", "line"))
-    measures = quality_measures(
-        rows, list(RAW_COLUMNS), max_year=max_year, token=token, by=("file_name",)
-    ).select("file_name", "total_records", "duplicate_rows", "negative_export_values", "future_year_records", "bad_quantity_format")
+    measures = quality_measures(rows, list(RAW_COLUMNS), by=("file_name",), max_year=max_year, token=token).select("file_name", "total_records", "duplicate_rows", "negative_export_values", "future_year_records", "bad_quantity_format")
     counts = ["total_records", "duplicate_rows", "negative_export_values", "future_year_records", "bad_quantity_format"]
     return daily.join(measures, "file_name", "left").select(
         "file_name", "batch_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]

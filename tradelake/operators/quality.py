@@ -74,9 +74,29 @@ def bad_format_count(df: DataFrame, col: str = "quantity", token: str = "units")
     )
 
 
-def quality_measures(
-    df: DataFrame,
-    cols: Sequence[str] | None = None,
+COPIES = _COPIES
+
+
+def copy_counts(df: DataFrame, cols: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct rows over ``cols`` with their number of copies (column ``__copies``).
+
+    Columns in ``keep`` are carried along: the smallest of their values within a
+    set of copies.  This one grouping is both the deduplication of silver and
+    the base of every quality count, so a run that needs both shuffles once.
+    """
+    cols = list(cols or [c for c in df.columns if c not in keep])
+    aggs = [F.count(F.lit(1)).alias(_COPIES)]
+    if keep:
+        aggs.append(F.min(F.struct(*[F.col(c) for c in keep])).alias("__kept"))
+    grouped = df.groupBy(*cols).agg(*aggs)
+    if keep:
+        grouped = grouped.select(*cols, *[F.col(f"__kept.{c}").alias(c) for c in keep], _COPIES)
+    return grouped
+
+
+def measures_from_copies(
+    weights: DataFrame,
+    cols: Sequence[str],
     value_col: str = "export_value_usd",
     year_col: str = "year",
     quantity_col: str = "quantity",
@@ -84,13 +104,7 @@ def quality_measures(
     token: str = "units",
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """All quality counts as columns of one row (or one row per ``by`` group).
-
-    Rows are first grouped by ``by`` plus all profiled columns, so duplicates are
-    found and collapsed in the same shuffle; the counts are then weighted sums.
-    """
-    cols = [c for c in (cols or df.columns) if c not in by]
-    weights = df.groupBy(*by, *cols).agg(F.count(F.lit(1)).alias(_COPIES))
+    """Quality counts from distinct rows and their copy counts, as weighted sums."""
     w = F.col(_COPIES)
 
     def weighted(cond: Column) -> Column:
@@ -108,14 +122,34 @@ def quality_measures(
     return weights.agg(*measures)
 
 
+def quality_measures(
+    df: DataFrame,
+    cols: Sequence[str] | None = None,
+    by: Sequence[str] = (),
+    **rules,
+) -> DataFrame:
+    """All quality counts as columns of one row (or one row per ``by`` group).
+
+    Rows are first grouped by ``by`` plus all profiled columns, so duplicates are
+    found and collapsed in the same shuffle; the counts are then weighted sums.
+    """
+    cols = [c for c in (cols or df.columns) if c not in by]
+    weights = copy_counts(df, [*by, *cols])
+    return measures_from_copies(weights, cols, by=by, **rules)
+
+
+def report_rows(wide: DataFrame) -> DataFrame:
+    """A one-row measures table as ``(metric, value)`` rows."""
+    return wide.unpivot([], wide.columns, "metric", "value")
+
+
 def quality_report(df: DataFrame, cols: Sequence[str] | None = None, **rules) -> DataFrame:
     """The raw defect report as ``(metric, value)`` rows.
 
     Metrics: total_records, duplicate_rows, negative_export_values,
     future_year_records, bad_quantity_format and ``null_<column>`` per column.
     """
-    wide = quality_measures(df, cols, **rules)
-    return wide.unpivot([], wide.columns, "metric", "value")
+    return report_rows(quality_measures(df, cols, **rules))
 
 
 def quantity_parse_failures(df: DataFrame, col: str = "quantity", suffix: str = " units", token: str = "units") -> DataFrame:

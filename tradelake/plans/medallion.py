@@ -16,10 +16,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators.clean import clean_silver
-from tradelake.operators.gold import gold_summary, kpi_frames, kpi_union
+from tradelake.operators.clean import clean_from_copies
+from tradelake.operators.gold import gold_summary, kpi_aggregate, kpi_frames, kpi_union
 from tradelake.operators.median import DEFAULT_REL_ERR
-from tradelake.operators.quality import quality_report
+from tradelake.operators.quality import copy_counts, measures_from_copies, report_rows
 from tradelake.schema import DASHBOARD_TABLE, RAW_COLUMNS, RAW_SCHEMA
 from tradelake.session import stage
 from tradelake.sources.drops import dated_batch_scan
@@ -117,9 +117,13 @@ def silver_build(
     report = report or RunReport()
     bronze = layer_scan(spark, bronze_path, fmt)
     raw_cols = [c for c in RAW_COLUMNS if c in bronze.columns]
-    report.quality = {r["metric"]: r["value"] for r in quality_report(bronze, raw_cols).collect()}
+    lineage = [c for c in bronze.columns if c not in raw_cols]
+    # One shuffle groups identical raw rows: the groups are the deduplicated
+    # rows, and their copy counts give the quality report.
+    copies = stage(copy_counts(bronze, raw_cols, keep=lineage), "silver-copies")
+    report.quality = {r["metric"]: r["value"] for r in report_rows(measures_from_copies(copies, raw_cols)).collect()}
     log.info("quality report before cleaning: %s", report.quality)
-    silver = clean_silver(bronze, exact=exact, rel_err=rel_err, compare=raw_cols, materialize=True)
+    silver = clean_from_copies(copies, exact=exact, rel_err=rel_err).select(*bronze.columns)
     observe = [_rows()] + [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in silver.columns]
     observed = layer_overwrite(silver, silver_path, fmt, observe=observe)
     report.rows["silver"] = observed.pop("rows")
@@ -219,13 +223,13 @@ def refresh_from_bronze(
 def publish_kpis(silver: DataFrame, root: str, top_n: int = 10, fmt: str = DEFAULT_FORMAT) -> dict[str, str]:
     """Write the five gold KPI folders under ``root``; returns their paths by KPI name.
 
-    Silver is materialised once so the five aggregates read it instead of
-    recomputing it.
+    All KPIs come from one grouping-sets pass over silver; that small result is
+    stored once and the five folders are cut from it.
     """
     layout = Layout(root)
-    silver = stage(silver)
+    aggregate = stage(kpi_aggregate(silver), "kpi-aggregate")
     paths = {}
-    for name, frame in kpi_frames(silver, top_n).items():
+    for name, frame in kpi_frames(silver, top_n, aggregate).items():
         paths[name] = layout.kpi(name)
         observed = layer_overwrite(frame, paths[name], fmt, observe=[_rows()])
         log.info("%s rows written: %s", name, observed["rows"])

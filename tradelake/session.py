@@ -62,11 +62,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tradelake-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise ``df`` once for several passes, cutting its lineage.
 
-    Uses a reliable checkpoint in the shared folder, so a lost executor costs a
-    re-read rather than a recomputation of the whole plan.
+    The rows are written as a Parquet table in a new folder under the shared
+    checkpoint folder and read back.  Later passes then scan a columnar table
+    (reading only the columns they need) instead of recomputing the plan, and
+    a lost executor costs a re-read rather than a recomputation.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
