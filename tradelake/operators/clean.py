@@ -29,7 +29,7 @@ from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, Struc
 from tradelake.functions.numeric import parse_number
 from tradelake.functions.text import title_case as title_case_expr
 from tradelake.functions.text import trim_spaces
-from tradelake.operators.median import DEFAULT_REL_ERR, lower_medians
+from tradelake.operators.median import DEFAULT_REL_ERR, first_pass_aggs, lower_medians
 from tradelake.schema import MEDIAN_COLUMNS, PLACEHOLDER, RAW_COLUMNS
 from tradelake.session import stage
 
@@ -50,10 +50,15 @@ def drop_duplicates(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*keys).agg(kept).select(*[F.col(c) for c in keys], *[F.col(f"__kept.{c}").alias(c) for c in ignore]).select(*df.columns)
 
 
+def quantity_value(col: str = "quantity", suffix: str = " units") -> Column:
+    """The quantity text with every ``suffix`` deleted, read as a number (else null)."""
+    text = F.col(col).cast(StringType())
+    return parse_number(F.replace(text, F.lit(suffix), F.lit("")))
+
+
 def parse_quantity(df: DataFrame, col: str = "quantity", suffix: str = " units") -> DataFrame:
     """Delete every ``suffix`` (case-sensitive) and read the rest as a number, else null."""
-    text = F.col(col).cast(StringType())
-    return df.withColumn(col, parse_number(F.replace(text, F.lit(suffix), F.lit(""))))
+    return df.withColumn(col, quantity_value(col, suffix))
 
 
 def fix_negatives(df: DataFrame, col: str = "export_value_usd") -> DataFrame:
@@ -61,6 +66,15 @@ def fix_negatives(df: DataFrame, col: str = "export_value_usd") -> DataFrame:
     return df.withColumn(col, F.abs(F.col(col)))
 
 
+def repaired_values() -> dict:
+    """The median columns as silver's steps 2-3 make them, as expressions over raw columns."""
+    return {
+        "export_value_usd": F.abs(F.col("export_value_usd")),
+        "quantity": quantity_value(),
+        "growth_rate_pct": F.col("growth_rate_pct"),
+    }
+
+
 def repair(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Steps 1-3 of silver: deduplicate, parse quantity, take absolute values."""
     return fix_negatives(parse_quantity(drop_duplicates(df, ignore)))
@@ -164,9 +178,15 @@ FILL_STATISTICS_SCHEMA = StructType(
 )
 
 
-def fill_statistics(repaired: DataFrame, exact: bool = True, rel_err: float = DEFAULT_REL_ERR) -> FillStatistics:
-    """Medians of value, quantity and growth and the category mode of repaired rows."""
-    return FillStatistics(lower_medians(repaired, MEDIAN_COLUMNS, exact, rel_err), mode_value(repaired))
+def fill_statistics(
+    repaired: DataFrame, exact: bool = True, rel_err: float = DEFAULT_REL_ERR, first: dict | None = None
+) -> FillStatistics:
+    """Medians of value, quantity and growth and the category mode of repaired rows.
+
+    ``first`` may hold the first median pass (``median.first_pass_aggs``)
+    already computed, for example observed while the repaired rows were staged.
+    """
+    return FillStatistics(lower_medians(repaired, MEDIAN_COLUMNS, exact, rel_err, first), mode_value(repaired))
 
 
 def fill_statistics_frame(repaired: DataFrame, exact: bool = True) -> DataFrame:
@@ -183,13 +203,20 @@ def apply_fills(repaired: DataFrame, stats: FillStatistics) -> DataFrame:
     return repaired.withColumns(fills)
 
 
-def clean_from_copies(copies: DataFrame, exact: bool = True, rel_err: float = DEFAULT_REL_ERR) -> DataFrame:
+def clean_from_copies(
+    copies: DataFrame, exact: bool = True, rel_err: float = DEFAULT_REL_ERR, first: dict | None = None
+) -> DataFrame:
     """Silver rows from distinct rows with copy counts (see ``quality.copy_counts``).
 
     Steps 2-6 of silver; the grouping already did step 1.
     """
-    repaired = fix_negatives(parse_quantity(copies.drop("__copies")))
-    return apply_fills(repaired, fill_statistics(repaired, exact, rel_err))
+    repaired = repair_copies(copies)
+    return apply_fills(repaired, fill_statistics(repaired, exact, rel_err, first))
+
+
+def repair_copies(copies: DataFrame) -> DataFrame:
+    """Steps 2-3 of silver over distinct rows with copy counts."""
+    return fix_negatives(parse_quantity(copies.drop("__copies")))
 
 
 def clean_silver(
@@ -210,9 +237,10 @@ def clean_silver(
     """
     ignore = [c for c in raw.columns if c not in compare]
     repaired = repair(raw, ignore)
+    first = None
     if materialize:
-        repaired = stage(repaired)
-    return apply_fills(repaired, fill_statistics(repaired, exact, rel_err))
+        repaired, first = stage(repaired, "silver-repaired", first_pass_aggs(repaired, MEDIAN_COLUMNS, exact, rel_err))
+    return apply_fills(repaired, fill_statistics(repaired, exact, rel_err, first))
 
 
 def imputed_cell_counts(repaired: DataFrame) -> DataFrame:

@@ -40,39 +40,69 @@ def _values(df: DataFrame, cols: Sequence[str]) -> dict:
     return out
 
 
-def approx_medians(df: DataFrame, cols: Sequence[str], rel_err: float = DEFAULT_REL_ERR) -> dict:
-    """Approximate medians of several columns in one pass; None for a column with no value."""
-    vals = _values(df, cols)
+DEFAULT_BRACKET = 0.002
+
+
+def approx_median_aggs(df: DataFrame, cols: Sequence[str], rel_err: float = DEFAULT_REL_ERR, values: dict | None = None) -> list:
+    """Aggregate expressions of the sketch medians, one column each named like its input.
+
+    ``values`` may give the column expressions to use instead of ``df``'s columns
+    (doubles with NaN already turned into null).
+    """
+    vals = values if values is not None else _values(df, cols)
     accuracy = max(1, int(math.ceil(1.0 / rel_err)))
-    row = df.agg(*[F.percentile_approx(vals[c], 0.5, accuracy).alias(c) for c in cols]).first()
+    return [F.percentile_approx(vals[c], 0.5, accuracy).alias(c) for c in cols]
+
+
+def approx_medians(df: DataFrame, cols: Sequence[str], rel_err: float = DEFAULT_REL_ERR, first: dict | None = None) -> dict:
+    """Approximate medians of several columns in one pass; None for a column with no value.
+
+    ``first`` may hold the values of ``approx_median_aggs`` already computed
+    (for example observed while the rows were written), saving the pass.
+    """
+    row = first if first is not None else df.agg(*approx_median_aggs(df, cols, rel_err)).first()
     return {c: (None if row is None else row[c]) for c in cols}
 
 
+def _sketch(v, cond, q: float, width: float):
+    lo_q, hi_q = max(0.0, q - width), min(1.0, q + width)
+    accuracy = int(math.ceil(4.0 / width))
+    return F.percentile_approx(F.when(cond, v), F.array(F.lit(lo_q), F.lit(hi_q)), accuracy)
+
+
+def exact_first_pass_aggs(
+    df: DataFrame, cols: Sequence[str], bracket: float = DEFAULT_BRACKET, values: dict | None = None
+) -> list:
+    """The first pass of the exact median: each column's count and a sketched middle bracket."""
+    vals = values if values is not None else _values(df, cols)
+    return [F.count(vals[c]).alias(f"{c}__n") for c in cols] + [
+        _sketch(vals[c], F.lit(True), 0.5, bracket).alias(c) for c in cols
+    ]
+
+
 def exact_lower_medians(
     df: DataFrame,
     cols: Sequence[str],
-    bracket: float = 0.002,
+    bracket: float = DEFAULT_BRACKET,
     window_rows: int = 200_000,
+    first: dict | None = None,
 ) -> dict:
     """Exact lower medians of several columns; None for a column with no value.
 
     The first pass counts each column and sketches a bracket around its middle;
     a second pass counts the values below and inside the bracket.  Only when a
     bracket still holds more than ``window_rows`` values does the search repeat
-    inside it.  All columns share every pass.
+    inside it.  All columns share every pass.  ``first`` may hold the values of
+    ``exact_first_pass_aggs`` already computed, saving the first pass.
     """
     vals = _values(df, cols)
     cols = list(cols)
 
     def sketch(c, cond, q, width):
-        lo_q, hi_q = max(0.0, q - width), min(1.0, q + width)
-        accuracy = int(math.ceil(4.0 / width))
-        return F.percentile_approx(F.when(cond, vals[c]), F.array(F.lit(lo_q), F.lit(hi_q)), accuracy)
-
-    first = df.agg(
-        *[F.count(vals[c]).alias(f"{c}__n") for c in cols],
-        *[sketch(c, F.lit(True), 0.5, bracket).alias(c) for c in cols],
-    ).first()
+        return _sketch(vals[c], cond, q, width)
+
+    if first is None:
+        first = df.agg(*exact_first_pass_aggs(df, cols, bracket)).first()
     # Per column: target rank k (1-based) among the m values of the current
     # range [lo, hi] (None = unbounded), and the next bracket to try.
     state = {}
@@ -147,11 +177,34 @@ def exact_lower_medians(
     return result
 
 
-def lower_medians(df: DataFrame, cols: Sequence[str], exact: bool = True, rel_err: float = DEFAULT_REL_ERR) -> dict:
-    """Fill values for ``cols``: exact lower medians, or sketch medians when ``exact`` is false."""
+def first_pass_aggs(
+    df: DataFrame | None, cols: Sequence[str], exact: bool = True, rel_err: float = DEFAULT_REL_ERR, values: dict | None = None
+) -> list:
+    """Aggregates of the first median pass, to be computed alongside other work.
+
+    ``values`` may give the column expressions (doubles, NaN as null) in place
+    of ``df``'s columns.
+    """
+    if exact:
+        return exact_first_pass_aggs(df, cols, values=values)
+    return approx_median_aggs(df, cols, rel_err, values=values)
+
+
+def as_values(exprs: dict) -> dict:
+    """Column expressions as median inputs: doubles with NaN turned into null."""
+    return {c: F.nanvl(e.cast(DoubleType()), F.lit(None).cast(DoubleType())) for c, e in exprs.items()}
+
+
+def lower_medians(
+    df: DataFrame, cols: Sequence[str], exact: bool = True, rel_err: float = DEFAULT_REL_ERR, first: dict | None = None
+) -> dict:
+    """Fill values for ``cols``: exact lower medians, or sketch medians when ``exact`` is false.
+
+    ``first`` may hold the already computed values of ``first_pass_aggs``.
+    """
     if exact:
-        return exact_lower_medians(df, cols)
-    return approx_medians(df, cols, rel_err)
+        return exact_lower_medians(df, cols, first=first)
+    return approx_medians(df, cols, rel_err, first=first)
 
 
 def median_frame(df: DataFrame, cols: Sequence[str], exact: bool = True, rel_err: float = DEFAULT_REL_ERR) -> DataFrame:

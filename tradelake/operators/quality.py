@@ -94,29 +94,49 @@ def copy_counts(df: DataFrame, cols: Sequence[str] | None = None, keep: Sequence
     return grouped
 
 
-def measures_from_copies(
-    weights: DataFrame,
+QUALITY_COUNTS = (
+    "total_records",
+    "duplicate_rows",
+    "negative_export_values",
+    "future_year_records",
+    "bad_quantity_format",
+)
+
+
+def quality_metric_names(cols: Sequence[str]) -> list[str]:
+    """The report's metric names, in report order."""
+    return list(QUALITY_COUNTS) + [f"null_{c}" for c in cols]
+
+
+def copy_measures(
     cols: Sequence[str],
     value_col: str = "export_value_usd",
     year_col: str = "year",
     quantity_col: str = "quantity",
     max_year: int = LAST_VALID_YEAR,
     token: str = "units",
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Quality counts from distinct rows and their copy counts, as weighted sums."""
+) -> list[Column]:
+    """Quality counts over distinct rows with copy counts, as weighted sums.
+
+    Aggregate expressions, usable in ``agg`` or observed while writing.
+    """
     w = F.col(_COPIES)
 
     def weighted(cond: Column) -> Column:
         return _zero_if_null(F.sum(F.when(cond, w)))
 
-    measures = [
+    return [
         _zero_if_null(F.sum(w)).alias("total_records"),
         _zero_if_null(F.sum(w - 1)).alias("duplicate_rows"),
         weighted(F.col(value_col) < 0).alias("negative_export_values"),
         weighted(F.col(year_col) > max_year).alias("future_year_records"),
         weighted(F.col(quantity_col).cast("string").contains(token)).alias("bad_quantity_format"),
     ] + [weighted(F.col(c).isNull()).alias(f"null_{c}") for c in cols]
+
+
+def measures_from_copies(weights: DataFrame, cols: Sequence[str], by: Sequence[str] = (), **rules) -> DataFrame:
+    """Quality counts from distinct rows and their copy counts."""
+    measures = copy_measures(cols, **rules)
     if by:
         return weights.groupBy(*by).agg(*measures)
     return weights.agg(*measures)

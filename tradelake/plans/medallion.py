@@ -16,11 +16,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators.clean import clean_from_copies
+from tradelake.operators.clean import clean_from_copies, repaired_values
+from tradelake.operators.median import as_values, first_pass_aggs
 from tradelake.operators.gold import gold_summary, kpi_aggregate, kpi_frames, kpi_union
 from tradelake.operators.median import DEFAULT_REL_ERR
-from tradelake.operators.quality import copy_counts, measures_from_copies, report_rows
-from tradelake.schema import DASHBOARD_TABLE, RAW_COLUMNS, RAW_SCHEMA
+from tradelake.operators.quality import copy_counts, copy_measures, quality_metric_names
+from tradelake.schema import DASHBOARD_TABLE, MEDIAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from tradelake.session import stage
 from tradelake.sources.drops import dated_batch_scan
 from tradelake.sources.files import (
@@ -120,10 +121,17 @@ def silver_build(
     lineage = [c for c in bronze.columns if c not in raw_cols]
     # One shuffle groups identical raw rows: the groups are the deduplicated
     # rows, and their copy counts give the quality report.
-    copies = stage(copy_counts(bronze, raw_cols, keep=lineage), "silver-copies")
-    report.quality = {r["metric"]: r["value"] for r in report_rows(measures_from_copies(copies, raw_cols)).collect()}
+    grouped = copy_counts(bronze, raw_cols, keep=lineage)
+    # The quality counts (weighted by copies) and the first median pass (over
+    # the distinct rows as repaired) are observed while the groups are staged,
+    # so neither needs a pass of its own.
+    quality_aggs = copy_measures(raw_cols)
+    median_aggs = first_pass_aggs(None, MEDIAN_COLUMNS, exact, rel_err, values=as_values(repaired_values()))
+    copies, observed = stage(grouped, "silver-copies", observe=quality_aggs + median_aggs)
+    report.quality = {name: int(observed[name]) for name in quality_metric_names(raw_cols)}
     log.info("quality report before cleaning: %s", report.quality)
-    silver = clean_from_copies(copies, exact=exact, rel_err=rel_err).select(*bronze.columns)
+    first = {k: v for k, v in observed.items() if k not in report.quality}
+    silver = clean_from_copies(copies, exact=exact, rel_err=rel_err, first=first).select(*bronze.columns)
     observe = [_rows()] + [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in silver.columns]
     observed = layer_overwrite(silver, silver_path, fmt, observe=observe)
     report.rows["silver"] = observed.pop("rows")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 # Settings every tradelake session should carry: adaptive execution re-plans
 # shuffles at runtime (coalescing small partitions, splitting skewed ones).
@@ -62,15 +62,25 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tradelake-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+def stage(df: DataFrame, name: str = "stage", observe=()):
     """Materialise ``df`` once for several passes, cutting its lineage.
 
     The rows are written as a Parquet table in a new folder under the shared
     checkpoint folder and read back.  Later passes then scan a columnar table
     (reading only the columns they need) instead of recomputing the plan, and
     a lost executor costs a re-read rather than a recomputation.
+
+    With ``observe`` (aggregate expressions), they are computed while the rows
+    are written and the result is ``(frame, {name: value})``.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
+    observation = None
+    if observe:
+        observation = Observation(name)
+        df = df.observe(observation, *observe)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.parquet(path)
+    if observation is not None:
+        return staged, dict(observation.get)
+    return staged
