@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import audit, clean, dashboard, gold, landing, quality
-from tradelake.operators.median import median_frame
+from tradelake.operators.median import first_pass_aggs, lower_medians, median_frame
 from tradelake.schema import DASHBOARD_TABLE, MEDIAN_COLUMNS, RAW_COLUMNS
-from tradelake.session import run_folder
+from tradelake.session import run_folder, stage
 from tradelake.sources import files, tables
 
 # The run dates the landing audit covers: the daily runs loading the drops of 2026.
@@ -31,6 +31,12 @@ def _repaired(spark: SparkSession, folder: str) -> DataFrame:
     return clean.repair(_raw(spark, folder))
 
 
+def _staged_repaired(spark: SparkSession, folder: str) -> tuple[DataFrame, dict]:
+    """Repaired rows written once, with the first exact-median pass observed on the way."""
+    repaired = _repaired(spark, folder)
+    return stage(repaired, "repaired", first_pass_aggs(repaired, MEDIAN_COLUMNS, exact=True))
+
+
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return clean.clean_silver(_raw(spark, folder), exact=True, materialize=True)
 
@@ -125,11 +131,14 @@ def approx_median_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_median_job(spark: SparkSession, folder: str) -> DataFrame:
-    return median_frame(_repaired(spark, folder), MEDIAN_COLUMNS, exact=True)
+    repaired, first = _staged_repaired(spark, folder)
+    return median_frame(repaired, MEDIAN_COLUMNS, exact=True, first=first)
 
 
 def impute_median_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.impute_median(_repaired(spark, folder), MEDIAN_COLUMNS, exact=True)
+    repaired, first = _staged_repaired(spark, folder)
+    medians = lower_medians(repaired, MEDIAN_COLUMNS, exact=True, first=first)
+    return clean.impute_median(repaired, MEDIAN_COLUMNS, medians=medians)
 
 
 def impute_median_approx_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +170,8 @@ def clean_silver_exact_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_fill_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.fill_statistics_frame(_repaired(spark, folder), exact=True)
+    repaired, first = _staged_repaired(spark, folder)
+    return clean.fill_statistics_frame(repaired, exact=True, first=first)
 
 
 def imputed_cell_counts_job(spark: SparkSession, folder: str) -> DataFrame:

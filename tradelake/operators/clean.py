@@ -189,9 +189,9 @@ def fill_statistics(
     return FillStatistics(lower_medians(repaired, MEDIAN_COLUMNS, exact, rel_err, first), mode_value(repaired))
 
 
-def fill_statistics_frame(repaired: DataFrame, exact: bool = True) -> DataFrame:
+def fill_statistics_frame(repaired: DataFrame, exact: bool = True, first: dict | None = None) -> DataFrame:
     """The fill statistics as a one-row DataFrame."""
-    stats = fill_statistics(repaired, exact)
+    stats = fill_statistics(repaired, exact, first=first)
     return repaired.sparkSession.createDataFrame([stats.as_row()], FILL_STATISTICS_SCHEMA)
 
 

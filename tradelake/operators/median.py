@@ -207,8 +207,10 @@ def lower_medians(
     return approx_medians(df, cols, rel_err, first=first)
 
 
-def median_frame(df: DataFrame, cols: Sequence[str], exact: bool = True, rel_err: float = DEFAULT_REL_ERR) -> DataFrame:
+def median_frame(
+    df: DataFrame, cols: Sequence[str], exact: bool = True, rel_err: float = DEFAULT_REL_ERR, first: dict | None = None
+) -> DataFrame:
     """``(column_name, median)`` rows, one per column, in the given order."""
-    values = lower_medians(df, cols, exact, rel_err)
+    values = lower_medians(df, cols, exact, rel_err, first)
     schema = StructType([StructField("column_name", StringType()), StructField("median", DoubleType())])
     return df.sparkSession.createDataFrame([(c, values[c]) for c in cols], schema)
