@@ -105,3 +105,18 @@ def test_parse_number_is_a_builtin_expression(spark):
     df = one_col(spark, ["1"], name="q").select(parse_number("q").alias("v"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_exporter_name_audit(spark):
+    from tradelake.operators import audit
+
+    # Made-up firm names: two spellings of one firm and one overlong name.
+    rows = [
+        ("1", "X", 2020, "c", 1.0, "1", 1.0, "r", "Acme  Trading"),
+        ("2", "X", 2020, "c", 1.0, "1", 1.0, "r", "acme trading"),
+        ("3", "X", 2020, "c", 1.0, "1", 1.0, "r", "Solo Works"),
+        ("4", "X", 2020, "c", 1.0, "1", 1.0, "r", "L" * 121),
+        ("5", "X", 2020, "c", 1.0, "1", 1.0, "r", None),
+    ]
+    got = {r["exporter"]: (r["spellings"], r["too_long"]) for r in audit.exporter_name_audit(spark.createDataFrame(rows, RAW_SCHEMA)).collect()}
+    assert got == {"Acme  Trading": (2, False), "acme trading": (2, False), "L" * 121: (1, True)}

@@ -87,3 +87,26 @@ def test_field_count_with_quotes(spark):
     assert got == {2: ("too_few_fields", 2), 3: ("empty", None), 4: ("too_few_fields", 2), 5: ("too_many_fields", 4)}
     repeated = spark.createDataFrame([(9, "f", "h1,h2,h3")], "line_id long, file_name string, line string")
     assert landing.malformed_lines(repeated, files).first()["problem"] == "header_repeat"
+
+
+def test_late_drop_report_statuses(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    files = spark.createDataFrame(
+        [
+            ("exports_raw_01_03_2026.csv", dt.datetime(2026, 3, 2, 9, 59, tzinfo=utc), "h"),
+            ("exports_raw_02_03_2026.csv", dt.datetime(2026, 3, 3, 11, 30, tzinfo=utc), "h"),
+            ("exports_raw_03_03_2026.csv", dt.datetime(2026, 3, 4, 12, 0, 1, tzinfo=utc), "h"),
+            ("exports_raw_04_03_2026.csv", dt.datetime(2026, 3, 9, 8, 0, tzinfo=utc), "h"),
+            ("exports_raw_latest.csv", dt.datetime(2026, 3, 9, 8, 0, tzinfo=utc), "h"),
+        ],
+        "file_name string, arrived_at timestamp, header string",
+    )
+    got = {r["file_name"]: (r["status"], r["loaded_by_run"], r["days_late"]) for r in landing.late_drop_report(files).collect()}
+    assert got == {
+        "exports_raw_01_03_2026.csv": ("on_time", dt.date(2026, 3, 2), 0),
+        "exports_raw_02_03_2026.csv": ("within_wait", dt.date(2026, 3, 3), 0),
+        "exports_raw_03_03_2026.csv": ("late", dt.date(2026, 3, 5), 1),
+        "exports_raw_04_03_2026.csv": ("late", dt.date(2026, 3, 9), 4),
+    }

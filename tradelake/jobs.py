@@ -326,3 +326,16 @@ def kpi_gold_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "kpi")
     paths = medallion.publish_kpis(_silver(spark, folder), root)
     return medallion.read_kpis(spark, paths)
+
+
+# Further audits -------------------------------------------------------------------------
+
+
+def late_drop_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival of every daily drop against its run, and the run that loads it."""
+    return landing.late_drop_report(tables.drop_files(spark, folder))
+
+
+def exporter_name_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exporter names that are too long or differ only by case or spacing."""
+    return audit.exporter_name_audit(_raw(spark, folder))

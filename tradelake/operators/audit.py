@@ -113,3 +113,28 @@ def preview(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:
     """
     order = order_by if order_by is not None else [F.asc_nulls_first(c) for c in df.columns]
     return df.orderBy(*order).limit(n)
+
+
+def exporter_name_audit(raw: DataFrame, max_length: int = 120, col: str = "exporter") -> DataFrame:
+    """Exporter names that would split or bloat the firm KPI.
+
+    One row per distinct non-null name (identical rows kept once) that is
+    longer than ``max_length`` characters or shares its normalised form
+    (lower-cased, spaces trimmed and collapsed) with another spelling.
+    ``spellings`` counts the distinct names with that normalised form.  Both
+    sides are grouped aggregates joined on the normalised form.
+    """
+    names = (
+        drop_duplicates(raw)
+        .where(F.col(col).isNotNull())
+        .groupBy(F.col(col).alias("exporter"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("normalised", F.lower(F.trim(F.regexp_replace(F.col("exporter"), " +", " "))))
+    )
+    forms = names.groupBy("normalised").agg(F.count(F.lit(1)).alias("spellings"))
+    return (
+        names.join(forms, "normalised")
+        .withColumn("too_long", F.length("exporter") > max_length)
+        .where(F.col("too_long") | (F.col("spellings") > 1))
+        .select("exporter", "normalised", "rows", "spellings", "too_long")
+    )

@@ -162,3 +162,43 @@ def quality_report_by_drop(
     return daily.join(measures, "file_name", "left").select(
         "file_name", "batch_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
     )
+
+
+def late_drop_report(
+    files: DataFrame,
+    prefix: str = DROP_PREFIX,
+    deadline_hour: int = 10,
+    wait_seconds: int = 7200,
+) -> DataFrame:
+    """When each daily drop arrived against the run meant to load it, and which run does.
+
+    status: ``on_time`` (by ``deadline_hour``:00 UTC on its run date),
+    ``within_wait`` (inside the wait after that) or ``late``.  A late drop is
+    loaded by the first daily run starting at or after its arrival;
+    ``days_late`` counts the days from its own run date to that run.
+    """
+    dated = batch_dates(files, prefix).where(F.col("batch_date").isNotNull())
+    rows = dated.join(files.select("file_name", "arrived_at"), "file_name")
+
+    def run_start(day):
+        return F.make_timestamp(
+            F.year(day), F.month(day), F.dayofmonth(day), F.lit(deadline_hour), F.lit(0), F.lit(0), F.lit("UTC")
+        )
+
+    arrived = F.col("arrived_at")
+    after_deadline = F.unix_seconds(arrived) - F.unix_seconds(run_start(F.col("run_date")))
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds(arrived) / 86400).cast("int"))
+    first_run_after = F.when(arrived <= run_start(arrival_day), arrival_day).otherwise(F.date_add(arrival_day, 1))
+    status = (
+        F.when(after_deadline <= 0, "on_time").when(after_deadline <= wait_seconds, "within_wait").otherwise("late")
+    )
+    loaded_by = F.when(status == "late", first_run_after).otherwise(F.col("run_date"))
+    return rows.select(
+        "file_name",
+        "batch_date",
+        "run_date",
+        "arrived_at",
+        status.alias("status"),
+        loaded_by.alias("loaded_by_run"),
+        F.datediff(loaded_by, F.col("run_date")).alias("days_late"),
+    )

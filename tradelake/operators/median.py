@@ -214,3 +214,13 @@ def median_frame(
     values = lower_medians(df, cols, exact, rel_err, first)
     schema = StructType([StructField("column_name", StringType()), StructField("median", DoubleType())])
     return df.sparkSession.createDataFrame([(c, values[c]) for c in cols], schema)
+
+
+def approx_median(df: DataFrame, cols: Sequence[str], rel_err: float = DEFAULT_REL_ERR) -> DataFrame:
+    """``(column_name, median)``: sketch medians within ``rel_err`` rank error."""
+    return median_frame(df, cols, exact=False, rel_err=rel_err)
+
+
+def exact_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(column_name, median)``: exact lower medians."""
+    return median_frame(df, cols, exact=True)
