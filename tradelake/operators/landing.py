@@ -104,10 +104,15 @@ def malformed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def daily_files(files: DataFrame, prefix: str = DROP_PREFIX) -> DataFrame:
+    """Listing rows of daily drop files, with the date each name gives."""
+    batch = drop_date_from_name("file_name", prefix)
+    return files.select("file_name", "header", batch.alias("batch_date")).where(F.col("batch_date").isNotNull())
+
+
 def daily_lines(lines: DataFrame, files: DataFrame, prefix: str = DROP_PREFIX) -> DataFrame:
     """Lines of daily drop files, with the file's batch date and header."""
-    daily = batch_dates(files, prefix).where(F.col("batch_date").isNotNull()).select("file_name", "batch_date")
-    return lines.join(daily.join(files.select("file_name", "header"), "file_name"), "file_name")
+    return lines.join(daily_files(files, prefix), "file_name")
 
 
 def cross_file_resends(lines: DataFrame, files: DataFrame, prefix: str = DROP_PREFIX) -> DataFrame:
@@ -155,7 +160,7 @@ def quality_report_by_drop(
     Files with no lines get zeros.  A line re-sent in a later file counts in
     each file and is no duplicate across files.
     """
-    daily = batch_dates(files, prefix).where(F.col("batch_date").isNotNull()).select("file_name", "batch_date")
+    daily = daily_files(files, prefix).select("file_name", "batch_date")
     rows = parse_drop_lines(lines.select("file_name", "line"))
     measures = quality_measures(rows, list(RAW_COLUMNS), by=("file_name",), max_year=max_year, token=token).select("file_name", "total_records", "duplicate_rows", "negative_export_values", "future_year_records", "bad_quantity_format")
     counts = ["total_records", "duplicate_rows", "negative_export_values", "future_year_records", "bad_quantity_format"]
