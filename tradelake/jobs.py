@@ -227,9 +227,10 @@ def country_rollup_weighted_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and totals across raw, silver, gold and the charts; gold is stored once and read four times."""
     raw = _raw(spark, folder)
     silver = clean.clean_silver(raw, exact=True, materialize=True)
-    return audit.layer_reconciliation(raw, silver, gold.gold_summary(silver))
+    return audit.layer_reconciliation(raw, silver, stage(gold.gold_summary(silver), "gold"))
 
 
 def row_count_by_layer_job(spark: SparkSession, folder: str) -> DataFrame:
