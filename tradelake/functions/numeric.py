@@ -40,12 +40,16 @@ def nan_to_null(col: Column | str, dtype=None) -> Column:
 def decimal_sum(col: Column | str, scale: int | None = DEFAULT_SCALE) -> Column:
     """Sum as an exact decimal at ``scale`` places, returned as a double.
 
-    With ``scale=None`` it is a plain floating-point sum.
+    A group holding NaN or an infinite value has no decimal form; it gets the
+    floating-point sum, which carries NaN and infinity as usual.  With
+    ``scale=None`` it is always the plain floating-point sum.
     """
     c = _col(col)
     if scale is None:
         return F.sum(c)
-    return F.sum(c.cast(DecimalType(38, scale))).cast(DoubleType())
+    non_finite = F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
+    exact = F.sum(F.when(~non_finite, c).cast(DecimalType(38, scale))).cast(DoubleType())
+    return F.when(F.count_if(non_finite) > 0, F.sum(c)).otherwise(exact)
 
 
 def decimal_mean(col: Column | str, scale: int | None = DEFAULT_SCALE) -> Column:
