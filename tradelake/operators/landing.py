@@ -182,8 +182,12 @@ def late_drop_report(
     loaded by the first daily run starting at or after its arrival;
     ``days_late`` counts the days from its own run date to that run.
     """
-    dated = batch_dates(files, prefix).where(F.col("batch_date").isNotNull())
-    rows = dated.join(files.select("file_name", "arrived_at"), "file_name")
+    batch = drop_date_from_name("file_name", prefix)
+    rows = (
+        files.select("file_name", batch.alias("batch_date"), "arrived_at")
+        .where(F.col("batch_date").isNotNull())
+        .withColumn("run_date", F.date_add(F.col("batch_date"), 1))
+    )
 
     def run_start(day):
         return F.make_timestamp(
