@@ -62,9 +62,12 @@ def country_facet(gold: DataFrame, predicate: Column | str | None = None) -> Dat
 
 
 def format_usd(df: DataFrame, col: str = "total_export_value", out: str | None = None) -> DataFrame:
-    """Add ``col`` as US dollars: ``$``, thousands separators, two decimals rounded half-up."""
+    """Add ``col`` as US dollars: ``$``, thousands separators, two decimals rounded half-up.
+
+    A value without a decimal form (NaN or infinite) gives null text.
+    """
     out = out or f"{col}_usd"
-    cents = F.col(col).cast(DecimalType(38, 2))
+    cents = F.col(col).try_cast(DecimalType(38, 2))
     return df.withColumn(out, F.concat(F.lit("$"), F.format_number(cents, 2)))
 
 
