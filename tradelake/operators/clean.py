@@ -94,7 +94,9 @@ def impute_median(df: DataFrame, cols: Sequence[str] = MEDIAN_COLUMNS, exact: bo
     """Fill null and NaN in ``cols`` with each column's median.
 
     ``exact`` picks the exact lower median; otherwise the sketch median.  A
-    column without any value stays as it is.
+    column without any value stays as it is.  The medians take a few passes
+    over ``df``; for a large input stage it first (``tradelake.session.stage``)
+    or pass ``medians`` computed elsewhere.
     """
     medians = medians if medians is not None else lower_medians(df, cols, exact)
     return df.withColumns({c: _fill_median(df, c, medians.get(c)) for c in cols})
@@ -224,16 +226,18 @@ def clean_silver(
     exact: bool = True,
     rel_err: float = DEFAULT_REL_ERR,
     compare: Sequence[str] = RAW_COLUMNS,
-    materialize: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Raw or bronze rows to silver rows.
 
     Deduplication compares only ``compare`` (the raw columns), so lineage
     columns never keep a re-sent row alive.  ``exact`` picks exact lower
     medians (deterministic) over sketch medians (one pass, the default of the
-    production silver step).  ``materialize`` checkpoints the repaired rows
-    once, so the statistics passes and the fill read them instead of
-    deduplicating again.
+    production silver step).  ``materialize`` writes the repaired rows once as
+    a table in the shared checkpoint folder, so the statistics passes and the
+    fill read them instead of deduplicating again; the first median pass is
+    observed during that write.
+    Turn it off only for small inputs where recomputing is cheaper than writing.
     """
     ignore = [c for c in raw.columns if c not in compare]
     repaired = repair(raw, ignore)
