@@ -34,7 +34,16 @@ def build_session(master: str | None = None, app_name: str = "tradelake", conf:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return (spark.conf.get("spark.master", "") or "").startswith("local")
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """A checkpoint directory set on the context, where the session exposes one."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local context (Spark Connect) carry only the setting.
+        return None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,14 +56,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = _context_checkpoint_dir(spark)
     if current:
         return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="tradelake-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    try:
+        spark.sparkContext.setCheckpointDir(folder)
+    except Exception:
+        # Without a local context the folder is still used for staged tables.
+        return folder
+    return _context_checkpoint_dir(spark).rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
