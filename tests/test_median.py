@@ -31,8 +31,8 @@ def frame(spark, cols):
     return spark.createDataFrame(rows, StructType([StructField(c, DoubleType()) for c in names]))
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_exact_median_matches_sort(spark, seed):
+@pytest.mark.parametrize("seed,window_rows", [(1, 10), (2, 50), (3, 1_000_000)])
+def test_exact_median_matches_sort(spark, seed, window_rows):
     rnd = random.Random(seed)
     n = 5000 + seed
     cols = {
@@ -42,16 +42,17 @@ def test_exact_median_matches_sort(spark, seed):
         "empty": [None] * n,
     }
     df = frame(spark, cols).repartition(7)
-    # A small window forces several bracketing rounds.
-    got = exact_lower_medians(df, list(cols), window_rows=50)
+    # Small windows force narrowing rounds before the final ranking.
+    got = exact_lower_medians(df, list(cols), window_rows=window_rows)
     for c in cols:
         assert got[c] == lower_median(cols[c]), c
 
 
 def test_exact_median_single_value_and_even_count(spark):
-    cols = {"one": [3.0] * 1000, "even": [1.0, 2.0, 3.0, 4.0] * 250}
-    got = exact_lower_medians(frame(spark, cols), list(cols), window_rows=10)
-    assert got == {"one": 3.0, "even": 2.0}
+    cols = {"one": [3.0] * 1000, "even": [1.0, 2.0, 3.0, 4.0] * 250, "two": [1.0, 2.0] * 500}
+    for window_rows in (1, 10, 1_000_000):
+        got = exact_lower_medians(frame(spark, cols), list(cols), window_rows=window_rows)
+        assert got == {"one": 3.0, "even": 2.0, "two": 1.0}
 
 
 def test_approx_median_within_rank_bound(spark):

@@ -80,36 +80,73 @@ def exact_first_pass_aggs(
     ]
 
 
+def _rank_pass(df: DataFrame, vals: dict, plans: dict) -> dict:
+    """Pick each column's value of a given rank, in one scan and one small shuffle.
+
+    ``plans[c]`` holds the current range ``lo``/``hi`` (None = unbounded), the
+    target rank ``k`` within that range, and a bracket ``blo``/``bhi`` inside it
+    (None = the whole range).  Values of the range below the bracket collapse
+    into one counted row per column; values inside the bracket are counted per
+    distinct value; a running count ordered by value then gives every value's
+    rank.  Returns the picked values; a column whose rank lies outside its
+    bracket is left out.
+    """
+    items = []
+    for c, p in plans.items():
+        v = vals[c]
+        in_range = v.isNotNull()
+        if p["lo"] is not None:
+            in_range = in_range & (v >= F.lit(p["lo"]))
+        if p["hi"] is not None:
+            in_range = in_range & (v <= F.lit(p["hi"]))
+        below = F.lit(False) if p["blo"] is None else v < F.lit(p["blo"])
+        inside = F.lit(True) if p["blo"] is None else (v >= F.lit(p["blo"])) & (v <= F.lit(p["bhi"]))
+        keep = in_range & (below | inside)
+        items.append(
+            F.when(keep, F.struct(F.lit(c).alias("column_name"), F.when(~below, v).alias("value")))
+        )
+    rows = df.select(F.explode(F.array(*items)).alias("r")).where(F.col("r").isNotNull()).select("r.*")
+    counted = rows.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("column_name").orderBy(F.asc_nulls_first("value"))
+    ranked = counted.withColumn("upto", F.sum("n").over(order))
+    target = F.coalesce(*[F.when(F.col("column_name") == c, F.lit(p["k"])) for c, p in plans.items()])
+    picked = ranked.where(
+        F.col("value").isNotNull() & (F.col("upto") >= target) & (F.col("upto") - F.col("n") < target)
+    ).select("column_name", "value")
+    return {r["column_name"]: r["value"] for r in picked.collect()}
+
+
 def exact_lower_medians(
     df: DataFrame,
     cols: Sequence[str],
     bracket: float = DEFAULT_BRACKET,
-    window_rows: int = 200_000,
+    window_rows: int = 2_000_000,
     first: dict | None = None,
 ) -> dict:
     """Exact lower medians of several columns; None for a column with no value.
 
-    The first pass counts each column and sketches a bracket around its middle;
-    a second pass counts the values below and inside the bracket.  Only when a
-    bracket still holds more than ``window_rows`` values does the search repeat
-    inside it.  All columns share every pass.  ``first`` may hold the values of
-    ``exact_first_pass_aggs`` already computed, saving the first pass.
+    The first pass counts each column and sketches a bracket of relative width
+    ``bracket`` around its middle (it can be observed while the rows are
+    written, see ``exact_first_pass_aggs``).  The quantile sketch bounds the
+    bracket to about ``2.5 * bracket * n`` values, so when that is at most
+    ``window_rows`` one more pass ranks the bracket's distinct values and
+    counts everything below it, which settles the median.  Larger inputs first
+    narrow the range: a counting pass fixes the rank inside the bracket, a new
+    sketch brackets that rank, and so on.  All columns share every pass, and no
+    task ever holds more than ``window_rows`` distinct values.
     """
     vals = _values(df, cols)
     cols = list(cols)
-
-    def sketch(c, cond, q, width):
-        return _sketch(vals[c], cond, q, width)
-
     if first is None:
         first = df.agg(*exact_first_pass_aggs(df, cols, bracket)).first()
-    # Per column: target rank k (1-based) among the m values of the current
-    # range [lo, hi] (None = unbounded), and the next bracket to try.
+    # Per column: the current range [lo, hi] (None = unbounded) holding m values,
+    # the target rank k (1-based) within it, and the sketched bracket inside it.
     state = {}
     for c in cols:
         n = first[f"{c}__n"] if first is not None else 0
         if n:
-            state[c] = {"lo": None, "hi": None, "k": (n + 1) // 2, "m": n, "width": bracket, "next": first[c]}
+            blo, bhi = first[c]
+            state[c] = {"lo": None, "hi": None, "k": (n + 1) // 2, "m": n, "width": bracket, "blo": blo, "bhi": bhi}
     result = {c: None for c in cols}
 
     def in_range(c):
@@ -121,59 +158,58 @@ def exact_lower_medians(
             cond = cond & (vals[c] <= F.lit(s["hi"]))
         return cond
 
-    while True:
-        wide = [c for c in state if state[c]["m"] > window_rows]
-        if not wide:
-            break
-        need_sketch = [c for c in wide if state[c]["next"] is None]
+    while state:
+        # Columns whose whole range, or whose bracket, is small enough to rank.
+        ready = {}
+        for c, s in state.items():
+            if s["blo"] is not None and 2.5 * s["width"] * s["m"] <= window_rows:
+                ready[c] = s
+            elif s["m"] <= window_rows:
+                ready[c] = {**s, "blo": None, "bhi": None}
+        if ready:
+            picks = _rank_pass(df, vals, ready)
+            for c, p in ready.items():
+                if c in picks:
+                    result[c] = picks[c]
+                    del state[c]
+                else:
+                    # The rank fell outside the bracket: widen it and sketch again.
+                    state[c]["blo"] = None
+                    state[c]["width"] = min(0.5, state[c]["width"] * 4)
+            continue
+        # Every remaining range is large: bracket where needed, then narrow.
+        need_sketch = [c for c in state if state[c]["blo"] is None]
         if need_sketch:
             row = df.agg(
-                *[sketch(c, in_range(c), state[c]["k"] / state[c]["m"], state[c]["width"]).alias(c) for c in need_sketch]
+                *[
+                    _sketch(vals[c], in_range(c), state[c]["k"] / state[c]["m"], state[c]["width"]).alias(c)
+                    for c in need_sketch
+                ]
             ).first()
             for c in need_sketch:
-                state[c]["next"] = row[c]
+                state[c]["blo"], state[c]["bhi"] = row[c]
+            continue
         count_aggs = []
-        for c in wide:
-            lo, hi = state[c]["next"]
+        for c, s in state.items():
             r = in_range(c)
-            count_aggs.append(F.count_if(r & (vals[c] < F.lit(lo))).alias(f"{c}__below"))
-            count_aggs.append(F.count_if(r & (vals[c] >= F.lit(lo)) & (vals[c] <= F.lit(hi))).alias(f"{c}__within"))
+            count_aggs.append(F.count_if(r & (vals[c] < F.lit(s["blo"]))).alias(f"{c}__below"))
+            count_aggs.append(
+                F.count_if(r & (vals[c] >= F.lit(s["blo"])) & (vals[c] <= F.lit(s["bhi"]))).alias(f"{c}__within")
+            )
         tallies = df.agg(*count_aggs).first()
-        for c in wide:
-            s = state[c]
-            lo, hi = s["next"]
-            s["next"] = None
+        for c, s in state.items():
             below, within = tallies[f"{c}__below"], tallies[f"{c}__within"]
             if below < s["k"] <= below + within and within < s["m"]:
-                # One distinct value left means the ranking is trivial.
-                s.update(lo=lo, hi=hi, k=s["k"] - below, m=0 if lo == hi else within)
+                s.update(lo=s["blo"], hi=s["bhi"], k=s["k"] - below, m=within)
             elif s["width"] >= 0.5:
                 # The sketch missed even the widest bracket: rank the whole range.
                 s["m"] = 0
             else:
                 s["width"] = min(0.5, s["width"] * 4)
-
-    if not state:
-        return result
-    parts = [
-        df.where(in_range(c)).select(F.lit(c).alias("column_name"), vals[c].alias("value"))
-        for c in state
-    ]
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    target = F.coalesce(*[F.when(F.col("column_name") == c, F.lit(state[c]["k"])) for c in state])
-    # Distinct values with their counts; the running count over the (bounded)
-    # bracket of each column gives every value's rank range.
-    by_value = candidates.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = by_value.withColumn("upto", F.sum("n").over(Window.partitionBy("column_name").orderBy("value")))
-    picked = (
-        ranked.where((F.col("upto") >= target) & (F.col("upto") - F.col("n") < target))
-        .select("column_name", "value")
-        .collect()
-    )
-    for r in picked:
-        result[r["column_name"]] = r["value"]
+            s["blo"] = s["bhi"] = None
+            if s["lo"] is not None and s["lo"] == s["hi"]:
+                # One distinct value left: the ranking is trivial.
+                s["m"] = 1
     return result
 
 
