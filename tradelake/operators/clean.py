@@ -20,8 +20,10 @@ projection inside whole-stage code generation.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType
@@ -188,7 +190,12 @@ def fill_statistics(
     ``first`` may hold the first median pass (``median.first_pass_aggs``)
     already computed, for example observed while the repaired rows were staged.
     """
-    return FillStatistics(lower_medians(repaired, MEDIAN_COLUMNS, exact, rel_err, first), mode_value(repaired))
+    # The mode and the medians are independent jobs; submitting the mode from
+    # a second thread lets Spark run both at once.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        mode = pool.submit(inheritable_thread_target(mode_value), repaired)
+        medians = lower_medians(repaired, MEDIAN_COLUMNS, exact, rel_err, first)
+        return FillStatistics(medians, mode.result())
 
 
 def fill_statistics_frame(repaired: DataFrame, exact: bool = True, first: dict | None = None) -> DataFrame:
