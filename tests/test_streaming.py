@@ -44,3 +44,11 @@ def test_stream_loads_each_daily_file_once(spark, scratch):
     assert [r[1] for r in got] == ["a", "b", "c", "d"]
     assert ("exports_raw_03_03_2026.csv", "c", "2026-03-03") in got
     assert {r["layer"] for r in layer_scan(spark, bronze).collect()} == {"bronze"}
+
+
+def test_backlog_in_bounded_batches(spark, scratch):
+    landing, bronze, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
+    for day in range(1, 6):
+        drop(landing, f"exports_raw_{day:02d}_04_2026.csv", [f"d{day}"])
+    incremental_ingest(spark, landing, bronze, ckpt, max_files_per_batch=2)
+    assert [r[1] for r in loaded(spark, bronze)] == ["d1", "d2", "d3", "d4", "d5"]

@@ -193,7 +193,7 @@ def fill_statistics(
     # The mode and the medians are independent jobs; submitting the mode from
     # a second thread lets Spark run both at once.
     with ThreadPoolExecutor(max_workers=1) as pool:
-        mode = pool.submit(inheritable_thread_target(mode_value), repaired)
+        mode = pool.submit(inheritable_thread_target(repaired.sparkSession)(mode_value), repaired)
         medians = lower_medians(repaired, MEDIAN_COLUMNS, exact, rel_err, first)
         return FillStatistics(medians, mode.result())
 

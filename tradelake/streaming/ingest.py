@@ -66,9 +66,14 @@ def incremental_ingest(
     prefix: str = DROP_PREFIX,
     schema=RAW_SCHEMA,
     fmt: str = DEFAULT_FORMAT,
+    max_files_per_batch: int | None = None,
 ) -> None:
-    """Run the drop stream until everything landed so far is loaded."""
-    query = start_drop_stream(spark, landing, bronze_path, checkpoint, prefix, schema, fmt)
+    """Run the drop stream until everything landed so far is loaded.
+
+    ``max_files_per_batch`` bounds each micro-batch, so a long backlog is
+    loaded in several commits rather than one.
+    """
+    query = start_drop_stream(spark, landing, bronze_path, checkpoint, prefix, schema, fmt, max_files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
