@@ -70,6 +70,7 @@ def test_fix_negatives(spark):
 
 
 def test_dedup_null_nan_and_case(spark):
+    # Made-up rows: three copies of a row of nulls and NaN, and two rows differing only in case.
     rows = [("1", None, 1, None, float("nan"), None, None, None, None)] * 3 + [
         ("2", "India", 1, "x", 1.0, "1", 1.0, "r", "e"),
         ("2", "INDIA", 1, "x", 1.0, "1", 1.0, "r", "e"),

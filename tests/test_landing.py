@@ -78,6 +78,7 @@ def test_quality_report_by_drop_matches_python(spark, data_dir):
 
 
 def test_field_count_with_quotes(spark):
+    # Made-up lines: quoted commas, doubled quotes, an empty line, too few and too many fields.
     df = spark.createDataFrame(
         [(1, "f", 'a,"b,c",d'), (2, "f", '"x ""y"", z",1'), (3, "f", ""), (4, "f", "h1,h2"), (5, "f", "a,b,c,d")],
         "line_id long, file_name string, line string",
@@ -93,6 +94,7 @@ def test_late_drop_report_statuses(spark):
     import datetime as dt
 
     utc = dt.timezone.utc
+    # A made-up listing: on time, within the wait, late by a day, late by days, a stray name.
     files = spark.createDataFrame(
         [
             ("exports_raw_01_03_2026.csv", dt.datetime(2026, 3, 2, 9, 59, tzinfo=utc), "h"),

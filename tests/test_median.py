@@ -33,6 +33,7 @@ def frame(spark, cols):
 
 @pytest.mark.parametrize("seed,window_rows", [(1, 10), (2, 50), (3, 1_000_000)])
 def test_exact_median_matches_sort(spark, seed, window_rows):
+    # Made-up columns: spread values, heavy ties, gaps with nulls and NaN, and no values at all.
     rnd = random.Random(seed)
     n = 5000 + seed
     cols = {

@@ -10,6 +10,7 @@ HEADER = ",".join(RAW_COLUMNS)
 
 
 def drop(landing, name, ids):
+    """Write a daily drop holding one made-up record per id."""
     os.makedirs(landing, exist_ok=True)
     lines = [HEADER] + [f"{i},Veldoria,2020,Fuels,{i}.5,{i},1.0,North,Firm" for i in ids]
     with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
