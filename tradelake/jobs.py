@@ -340,3 +340,8 @@ def late_drop_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def exporter_name_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exporter names that are too long or differ only by case or spacing."""
     return audit.exporter_name_audit(_raw(spark, folder))
+
+
+def region_share_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's share of every year's export total, from exact silver."""
+    return gold.region_share_by_year(_silver(spark, folder))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import DecimalType, IntegerType
 
 from tradelake.functions.numeric import DEFAULT_SCALE, decimal_mean, decimal_sum
 from tradelake.schema import GOLD_KEYS
@@ -151,3 +151,25 @@ def kpi_union(frames: dict[str, DataFrame]) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def region_share_by_year(silver: DataFrame, scale: int | None = DEFAULT_SCALE) -> DataFrame:
+    """Each region's total export value per year and its share of that year's total.
+
+    The regional totals are a grouped aggregate; each year's total is a sum over
+    that (small) aggregate's rows of the year, so the window only ever holds
+    one row per region.  A null year or region is a group of its own; the share
+    is null when the year's total is zero.
+    """
+    per_region = silver.groupBy("year", "region").agg(
+        decimal_sum("export_value_usd", scale).alias("total_export_value"),
+        F.count(F.lit(1)).alias("transaction_count"),
+    )
+    # The year total is summed exactly from the regional totals (two decimals).
+    money = F.col("total_export_value")
+    if scale is not None:
+        money = money.try_cast(DecimalType(38, scale))
+    year_total = F.sum(money).over(Window.partitionBy("year")).cast("double")
+    return per_region.withColumn(
+        "share_of_year", F.when(year_total != 0, F.col("total_export_value") / year_total)
+    ).select("year", "region", "total_export_value", "share_of_year", "transaction_count")
