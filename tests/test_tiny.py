@@ -118,3 +118,14 @@ def test_kpis_reconcile(spark):
     firms = gold.kpi_top_exporting_firms(silver).collect()
     assert None not in [r["exporter"] for r in firms]
     assert sum(r["transaction_count"] for r in gold.kpi_by_region(silver).collect()) == 8
+
+
+def test_region_shares_sum_to_one_per_year(spark):
+    silver = clean.clean_silver(tiny(spark), exact=True)
+    rows = gold.region_share_by_year(silver).collect()
+    per_year = {}
+    for r in rows:
+        if r["share_of_year"] is not None:
+            per_year[r["year"]] = per_year.get(r["year"], 0.0) + r["share_of_year"]
+    assert per_year and all(abs(v - 1.0) < 1e-12 for v in per_year.values())
+    assert sum(r["transaction_count"] for r in rows) == 8
