@@ -129,3 +129,13 @@ def test_region_shares_sum_to_one_per_year(spark):
             per_year[r["year"]] = per_year.get(r["year"], 0.0) + r["share_of_year"]
     assert per_year and all(abs(v - 1.0) < 1e-12 for v in per_year.values())
     assert sum(r["transaction_count"] for r in rows) == 8
+
+
+def test_layer_schemas(spark):
+    from tradelake.schema import GOLD_SCHEMA, LINEAGE_SCHEMA
+    from tradelake.sources.files import add_lineage
+
+    silver = clean.clean_silver(tiny(spark), exact=True)
+    assert gold.gold_summary(silver).schema.simpleString() == GOLD_SCHEMA.simpleString()
+    bronze = add_lineage(tiny(spark), source_file="exports_raw.csv")
+    assert [f.simpleString() for f in bronze.schema.fields[-3:]] == [f.simpleString() for f in LINEAGE_SCHEMA.fields]

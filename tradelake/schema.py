@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -79,7 +78,6 @@ __all__ = [
     "BATCH_DATE",
     "DASHBOARD_TABLE",
     "DROP_PREFIX",
-    "DateType",
     "GOLD_KEYS",
     "GOLD_SCHEMA",
     "LAST_VALID_YEAR",
