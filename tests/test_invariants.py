@@ -31,7 +31,7 @@ def key(row):
     return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in row)
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.generate])
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.generate], derandomize=True)
 @given(TABLES)
 def test_layer_laws(spark, rows):
     raw = spark.createDataFrame(rows, RAW_SCHEMA).repartition(3)
@@ -54,7 +54,7 @@ def test_layer_laws(spark, rows):
         assert not (r["export_value_usd"] is not None and r["export_value_usd"] < 0)
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.generate])
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.generate], derandomize=True)
 @given(TABLES)
 def test_mode_does_not_depend_on_partitioning(spark, rows):
     raw = spark.createDataFrame(rows, RAW_SCHEMA)
