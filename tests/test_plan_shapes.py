@@ -39,3 +39,15 @@ def test_gold_is_partial_then_final_aggregate(spark, data_dir):
     silver = tables.trade_records(spark, folder)
     text = plan_text(gold.kpi_by_country(silver))
     assert text.count("HashAggregate") >= 2 and "Exchange hashpartitioning(country" in text
+
+
+def test_dashboard_and_kpis_read_their_input_once(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    jobs.gold_summary_job(spark, folder).write.parquet(f"{scratch}/gold")
+    stored_gold = spark.read.parquet(f"{scratch}/gold")
+    for df in (dashboard.dashboard_view(stored_gold), dashboard.dashboard_serving(stored_gold)):
+        text = plan_text(df)
+        assert text.count("FileScan parquet") == 1 and "Expand" in text
+    silver = tables.trade_records(spark, folder)
+    text = plan_text(gold.kpi_aggregate(silver))
+    assert text.count("FileScan parquet") == 1 and "Expand" in text
