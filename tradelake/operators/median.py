@@ -8,10 +8,12 @@ Two forms:
   non-null, non-NaN values.
 
 The exact form never gathers a whole column in one task.  A sketch brackets
-the target rank, one counting pass finds how many values fall below and inside
-the bracket, and only the bracket's values (a small, counted set) are ranked.
-If the bracket is still larger than ``window_rows`` the search repeats inside
-it.  The sketch only decides speed; the counts make the answer exact.
+the target rank; one pass then ranks the bracket's distinct values while
+counting every value below the bracket, which fixes each value's exact rank.
+The sketch's rank guarantee bounds the bracket; if that bound exceeds
+``window_rows`` values, counting passes first narrow the range.  The sketch
+only decides speed; the counts make the answer exact, and a bracket that
+misses the rank is widened and tried again.
 """
 
 from __future__ import annotations
