@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import audit, clean, dashboard, gold, landing, quality
-from tradelake.operators.median import first_pass_aggs, lower_medians, median_frame
+from tradelake.operators.median import as_values, first_pass_aggs, lower_medians, median_frame
 from tradelake.schema import DASHBOARD_TABLE, MEDIAN_COLUMNS, RAW_COLUMNS
 from tradelake.session import run_folder, stage
 from tradelake.sources import files, tables
@@ -227,10 +227,17 @@ def country_rollup_weighted_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and totals across raw, silver, gold and the charts; gold is stored once and read four times."""
-    raw = _raw(spark, folder)
-    silver = clean.clean_silver(raw, exact=True, materialize=True)
-    return audit.layer_reconciliation(raw, silver, stage(gold.gold_summary(silver), "gold"))
+    """Counts and totals across raw, silver, gold and the charts.
+
+    One grouping of identical raw rows gives both the raw counts and silver's
+    deduplicated rows (staged once, with the first median pass observed);
+    gold is stored once and read by the four gold-side checks.
+    """
+    grouped = quality.copy_counts(_raw(spark, folder), RAW_COLUMNS)
+    first_pass = first_pass_aggs(None, MEDIAN_COLUMNS, True, values=as_values(clean.repaired_values()))
+    copies, first = stage(grouped, "copies", first_pass)
+    silver = clean.clean_from_copies(copies, exact=True, first=first)
+    return audit.layer_reconciliation(None, silver, stage(gold.gold_summary(silver), "gold"), copies=copies)
 
 
 def row_count_by_layer_job(spark: SparkSession, folder: str) -> DataFrame:

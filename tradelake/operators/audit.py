@@ -9,7 +9,7 @@ from tradelake.functions.numeric import DEFAULT_SCALE, decimal_sum
 from tradelake.functions.text import title_case, trim_spaces
 from tradelake.operators.clean import drop_duplicates
 from tradelake.operators.dashboard import value_by_category_country, value_by_country, value_by_year
-from tradelake.operators.quality import duplicate_count
+from tradelake.operators.quality import COPIES, duplicate_count
 from tradelake.schema import PLACEHOLDER
 
 _TOLERANCE = 1e-9
@@ -24,16 +24,29 @@ def _emit(agg: DataFrame, rows) -> DataFrame:
     return agg.select(F.inline(F.array(*items)))
 
 
-def layer_reconciliation(raw: DataFrame, silver: DataFrame, gold: DataFrame, scale: int | None = DEFAULT_SCALE) -> DataFrame:
+def layer_reconciliation(
+    raw: DataFrame | None,
+    silver: DataFrame,
+    gold: DataFrame,
+    scale: int | None = DEFAULT_SCALE,
+    copies: DataFrame | None = None,
+) -> DataFrame:
     """Counts and totals that must agree between raw, silver, gold and the charts.
 
     One row per check with its two sides and whether they agree (totals within
     a relative 1e-9).  Each layer is aggregated once; the sides are paired by a
-    small final grouping, with no join.
+    small final grouping, with no join.  ``copies`` (distinct raw rows with copy
+    counts, see ``quality.copy_counts``) may stand in for ``raw``: it already
+    holds the raw row count and the duplicate count.
     """
-    raw_side = raw.agg(F.count(F.lit(1)).alias("n")).unionByName(
-        duplicate_count(raw).select((-F.col("duplicate_rows")).alias("n"))
-    ).agg(F.sum("n").alias("expected_silver_rows"))
+    if copies is not None:
+        raw_side = copies.agg(
+            F.coalesce(F.sum(COPIES) - F.sum(F.col(COPIES) - 1), F.lit(0)).cast("long").alias("expected_silver_rows")
+        )
+    else:
+        raw_side = raw.agg(F.count(F.lit(1)).alias("n")).unionByName(
+            duplicate_count(raw).select((-F.col("duplicate_rows")).alias("n"))
+        ).agg(F.sum("n").alias("expected_silver_rows"))
     silver_side = silver.agg(
         F.count(F.lit(1)).alias("rows"), decimal_sum("export_value_usd", scale).alias("total")
     )
