@@ -130,3 +130,34 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         total = total * np.uint64(BASE) + hashes[k : k + count]
     return mix(total)
+
+
+# ASCII bytes other than letters and digits.
+MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+
+
+class PlainText:
+    """The words of a slice in lower case, joined by single spaces, for phrase search.
+
+    ``text`` has one character per byte and starts and ends with a space, so
+    search phrases are encoded by ``phrase``.  ``at`` is where each word begins.
+    """
+
+    def __init__(self, piece: Slice, gaps: np.ndarray = MARKS) -> None:
+        self.starts, self.ends, self.docs = words(piece, gaps)
+        sizes = self.ends - self.starts
+        self.at = 1 + np.cumsum(sizes + 1) - sizes - 1
+        plain = np.full(int(sizes.sum()) + len(sizes) + 1, 0x20, np.uint8)
+        inside = LOWER[piece.data[~gaps[piece.data]]]
+        plain[1 + np.arange(len(inside)) + np.repeat(np.arange(len(sizes)), sizes)] = inside
+        self.text = plain.tobytes().decode("latin-1")
+
+    def word(self, position: int | np.ndarray) -> np.ndarray:
+        """Number of the word that holds or precedes a position of ``text``."""
+        return np.maximum(np.searchsorted(self.at, position, "right") - 1, 0)
+
+
+def phrase(text: str) -> str:
+    """A text as ``PlainText`` holds it, without the outer spaces."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return PlainText(Slice(data, np.zeros(1, np.int64), np.full(1, len(data)), 0)).text[1:-1]
