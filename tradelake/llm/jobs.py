@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import language, mixture, nearest, warc
+from tradelake.llm import decontamination, language, licenses, mixture, nearest, repeats, warc
 from tradelake.session import run_folder
 from tradelake.sources.tables import read_table
 
@@ -42,3 +42,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best partners of every 20th vector among all vectors."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest.top_k(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, changed by few edits at most."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    return leaks.selectExpr("doc_id", "inline(leaks)")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and tags of every document."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"), drop_text=True)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

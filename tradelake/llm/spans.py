@@ -62,6 +62,13 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
         row = stop
 
 
+def documents(texts: pa.Array) -> Iterator[Slice]:
+    """Every document of a string column as a piece of its own, in order."""
+    for piece in slices(texts):
+        for row, (start, end) in enumerate(zip(piece.starts, piece.ends), piece.first):
+            yield Slice(piece.data[start:end], np.zeros(1, np.int64), np.full(1, end - start), row)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values; different values stay different."""
     values = values ^ (values >> np.uint64(30))
