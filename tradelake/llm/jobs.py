@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import decontamination, language, licenses, mixture, nearest, repeats, warc
+from tradelake.llm import decontamination, language, licenses, mixture, near_duplicates, nearest, repeats, warc
 from tradelake.session import run_folder
 from tradelake.sources.tables import read_table
 
@@ -60,3 +60,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur more than once."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
