@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import decontamination, language, licenses, mixture, near_duplicates, nearest, repeats, warc
+from tradelake.llm import (
+    decontamination,
+    language,
+    licenses,
+    mixture,
+    near_duplicates,
+    nearest,
+    ngram_scores,
+    perplexity,
+    repeats,
+    warc,
+)
 from tradelake.session import run_folder
 from tradelake.sources.tables import read_table
 
@@ -66,3 +77,15 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean word score of every document under the counts of all other documents."""
+    return ngram_scores.score_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good, and whether to keep it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    good = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0")
+    return perplexity.judge_quality(docs, good)
