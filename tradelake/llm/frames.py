@@ -48,3 +48,45 @@ def merged_counts(parts: DataFrame, depth: int = 3) -> dict[str | None, np.ndarr
 
     rows = parts.rdd.map(lambda row: {row["key"]: np.frombuffer(row["counts"], np.int64)})
     return rows.treeAggregate({}, add, add, depth)
+
+
+MEMBER_BITS = 1 << 23
+
+
+def members(keys: DataFrame, column: str) -> np.ndarray:
+    """A table of MEMBER_BITS bits that marks the values of a long column.
+
+    ``is_member`` is true for every marked value and, the fuller the table, for
+    some others, so it only ever serves to leave out rows before a join.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(MEMBER_BITS, bool)
+        for batch in batches:
+            bits[batch.column(0).to_numpy() % MEMBER_BITS] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()], pa.binary())], ["bits"])
+
+    rows = keys.select(column).mapInArrow(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row["bits"], np.uint8))
+    return rows.treeAggregate(np.zeros(MEMBER_BITS // 8, np.uint8), np.bitwise_or, np.bitwise_or, 3)
+
+
+def is_member(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    place = values % MEMBER_BITS
+    return (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def split_members(frame: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``column`` may be among ``keys``, and the rest, whose certainly is not.
+
+    Only the first part has to be moved for a join with ``keys``.
+    """
+    shared = frame.sparkSession.sparkContext.broadcast(members(keys, column))
+
+    def part(wanted: bool) -> DataFrame:
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(is_member(shared.value, batch.column(batch.schema.names.index(column)).to_numpy()) == wanted))
+
+        return frame.mapInArrow(choose, frame.schema)
+
+    return part(True), part(False)

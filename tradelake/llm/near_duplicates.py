@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.components import components
-from tradelake.llm.frames import merged_counts
+from tradelake.llm.frames import is_member, members, merged_counts
 from tradelake.llm.spans import LOWER, Fingerprints, Powers, grams, mix, slices, words
 from tradelake.session import stage
 
@@ -116,8 +116,10 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, perc
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
-            for row, found in gram_sets(batch.column("text"), n, powers):
-                yield pa.RecordBatch.from_arrays([batch.column("node").slice(row, 1), pa.array([found.tobytes()], pa.binary())], ["node", "set"])
+            batch = batch.filter(pa.array(is_member(wanted.value, batch.column("doc").to_numpy())))
+            rows = [(row, found.tobytes()) for row, found in gram_sets(batch.column("text"), n, powers)]
+            found = batch.column("doc").take(pa.array([row for row, _ in rows], pa.int64()))
+            yield pa.RecordBatch.from_arrays([found, pa.array([x for _, x in rows], pa.binary())], ["doc", "set"])
 
     def by_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +132,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, perc
 
     pairs = stage(_both(pairs, nodes, "bins").mapInArrow(by_bins, "a long, b long"), "near-pairs")
     needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc"), "node"), "near-needed")
-    sets = texts.join(needed, "doc").select("node", "text").mapInArrow(read_sets, "node long, set binary").dropDuplicates(["node"])
+    # Texts stay where they are read; only the sets that may be needed are moved.
+    wanted = texts.sparkSession.sparkContext.broadcast(members(needed, "doc"))
+    sets = texts.select("doc", "text").mapInArrow(read_sets, "doc long, set binary").join(needed, "doc").dropDuplicates(["doc"]).select("node", "set")
     return stage(_both(pairs, stage(sets, "near-sets"), "set").select("a", "b", "set_a", "set_b").mapInArrow(by_sets, "a long, b long"), "near-links")
 
 
@@ -150,26 +154,26 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     nodes = stage(sets.groupBy("node").agg(F.min_by(F.struct("doc", "size", "band", "bins"), "doc").alias("x")).select("node", "x.*"), "near-nodes")
     # One entry per group and element of its prefix; min_by picks any, as all are equal.
     bands = sets.groupBy("band").agg(F.any_value("size").alias("size"), F.any_value("prefix").alias("prefix"))
-    entries = bands.select("band", "size", F.posexplode("prefix").alias("place", "element"))
+    entries = bands.select("band", "size", F.posexplode("prefix").alias("place", "element")).repartition("element")
     hubs = entries.groupBy("element").agg(F.min(F.struct("place", "band", "size")).alias("hub"), F.count(F.lit(1)).alias("entries")).where("entries > 1")
     index = stage(entries.join(hubs.select("element", "hub"), "element"), "near-index")
 
-    members = nodes.select("band", "node")
-    leads = members.groupBy("band").agg(F.min("node").alias("lead"), F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
-    inside = members.join(leads, "band").where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b"))
+    placed_nodes = nodes.select("band", "node")
+    leads = placed_nodes.groupBy("band").agg(F.min("node").alias("lead"), F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
+    inside = placed_nodes.join(leads, "band").where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b"))
     rest = F.least(F.col("size") - F.col("place"), F.col("hub.size") - F.col("hub.place"))
     spokes = index.where((F.col("band") != F.col("hub.band")) & _possible(F.col("size"), F.col("hub.size"), rest, percent))
     first = spokes.select(F.col("hub.band").alias("x"), F.col("band").alias("y")).distinct()
 
     def expand(pairs: DataFrame) -> DataFrame:
-        left, right = (members.select(F.col("band").alias(x), F.col("node").alias(side)) for x, side in (("x", "a"), ("y", "b")))
+        left, right = (placed_nodes.select(F.col("band").alias(x), F.col("node").alias(side)) for x, side in (("x", "a"), ("y", "b")))
         return pairs.join(left, "x").join(right, "y").select("a", "b")
 
     links = _verified(expand(first).union(inside), nodes, texts, n, percent)
     found = stage(components(links), "near-components")
 
     # Whatever is still apart: groups as a whole where all their nodes are in one component.
-    rooted = members.join(found, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    rooted = placed_nodes.join(found, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     roots = stage(rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")), "near-roots")
     placed = index.drop("hub").join(roots, "band")
     mixed = placed.groupBy("element").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most").select("element")

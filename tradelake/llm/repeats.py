@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.frames import add_columns
+from tradelake.llm.frames import add_columns, split_members
 from tradelake.llm.spans import Fingerprints, Powers, Slice, documents, slices
 from tradelake.session import stage
 
@@ -111,6 +111,8 @@ def _open_strings(texts: DataFrame, open_runs: DataFrame, least: int) -> DataFra
                 doc = np.full(len(first), batch.column("doc")[row].as_py())
                 yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(core), pa.array(first.astype(np.int32)), values], BLOCK_NAMES)
 
+    open_runs = stage(open_runs, "repeats-open")
+    texts, _ = split_members(texts, "doc", open_runs)
     by_doc = open_runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
     blocks = stage(texts.join(by_doc, "doc").mapInArrow(cut, BLOCKS), "repeats-blocks")
     strings = _repeated(blocks, "core").select("doc", "first", F.posexplode("prints").alias("place", "print"))
@@ -139,7 +141,8 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
     """
     keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_doc", F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col("_doc").alias("doc"), "text").where(F.octet_length("text") >= least)
-    spans = repeated_spans(texts, least).withColumnsRenamed({"doc": "_doc", "spans": "_spans"})
+    spans = stage(repeated_spans(texts, least), "repeats-spans").withColumnsRenamed({"doc": "_doc", "spans": "_spans"})
+    cuttable, whole = split_members(keyed, "_doc", spans)
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         texts, spans = batch.column("text"), batch.column("_spans")
@@ -160,7 +163,8 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
         removed = [n - len(k) for n, k in zip(sizes, kept)]
         return [pa.array(kept, pa.binary()), *[pa.array(x, pa.int64()) for x in (sizes, removed, stretches)]]
 
-    return add_columns(keyed.join(spans, "_doc", "left"), "kept binary, n_bytes long, n_removed long, n_spans long", cut, ["_doc", "_spans", "text"])
+    rows = cuttable.join(spans, "_doc", "left").unionByName(whole, allowMissingColumns=True)
+    return add_columns(rows, "kept binary, n_bytes long, n_removed long, n_spans long", cut, ["_doc", "_spans", "text"])
 
 
 RUN_NAMES = [field.split()[0] for field in RUNS.split(", ")]
