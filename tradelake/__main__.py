@@ -63,10 +63,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "daily":
         out = _report(medallion.daily_run(spark, args.landing, args.root, args.run_date, args.exact, args.table, args.format))
     elif args.command == "ingest":
-        incremental_ingest(spark, args.landing, layout.bronze, f"{args.root}/_checkpoints/bronze", fmt=args.format)
-        out = {"bronze": layout.bronze}
+        incremental_ingest(spark, args.landing, layout.appended, f"{args.root}/_checkpoints/bronze_appended", fmt=args.format)
+        out = {"bronze": layout.appended}
     elif args.command == "refresh":
-        out = _report(medallion.refresh_from_bronze(spark, layout.bronze, args.root, exact=True, table=args.table, fmt=args.format))
+        out = _report(medallion.refresh_from_bronze(spark, layout.appended, args.root, exact=True, table=args.table, fmt=args.format))
     else:
         out = medallion.publish_kpis(layer_scan(spark, layout.silver, args.format), args.root, fmt=args.format)
     print(json.dumps(out, default=str))

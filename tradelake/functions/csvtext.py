@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A quoted field: an opening quote, any non-quote characters or doubled quotes,
-# and a closing quote.
-QUOTED_FIELD = r'"([^"]|"")*"'
+# A quoted field, or one of its pieces: a doubled quote ends one piece and
+# begins the next, which leaves the same separators.
+QUOTED_FIELD = r'"[^"]*"'
 
 # Reader options shared by every CSV read of raw export data: quotes are
 # escaped by doubling, outer spaces are kept, NaN is a number, an empty field

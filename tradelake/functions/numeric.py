@@ -8,12 +8,15 @@ from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 # A plain decimal number: optional sign, digits with an optional point (or a
 # leading point), optional exponent, surrounded by any number of spaces.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # Money and growth values carry at most two decimals; sums are taken in this
 # decimal type so they do not depend on row order and match across engines.
 DEFAULT_SCALE = 2
 
+# Relative difference that floating-point arithmetic alone may leave in a value.
+ROUNDING = 1e-14
+
 
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -40,16 +43,17 @@ def nan_to_null(col: Column | str, dtype=None) -> Column:
 def decimal_sum(col: Column | str, scale: int | None = DEFAULT_SCALE) -> Column:
     """Sum as an exact decimal at ``scale`` places, returned as a double.
 
-    A group holding NaN or an infinite value has no decimal form; it gets the
-    floating-point sum, which carries NaN and infinity as usual.  With
+    Where a group holds a value that this form would change (more decimals, too
+    large, NaN or infinite), it gets the floating-point sum instead.  With
     ``scale=None`` it is always the plain floating-point sum.
     """
     c = _col(col)
     if scale is None:
         return F.sum(c)
-    non_finite = F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
-    exact = F.sum(F.when(~non_finite, c).cast(DecimalType(38, scale))).cast(DoubleType())
-    return F.when(F.count_if(non_finite) > 0, F.sum(c)).otherwise(exact)
+    decimal = c.try_cast(DecimalType(38, scale))
+    close = F.abs(decimal.cast(DoubleType()) - c) <= F.abs(c) * ROUNDING
+    changed = c.isNotNull() & ~F.coalesce(close, F.lit(False))
+    return F.when(F.count_if(changed) > 0, F.sum(c)).otherwise(F.try_sum(decimal).cast(DoubleType()))
 
 
 def decimal_mean(col: Column | str, scale: int | None = DEFAULT_SCALE) -> Column:

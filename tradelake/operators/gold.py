@@ -86,9 +86,10 @@ def country_rollup_weighted(gold: DataFrame, scale: int | None = DEFAULT_SCALE)
     result equals the per-country KPI computed from silver.
     """
     weighted = F.col("avg_growth_rate") * F.col("transaction_count")
+    places = None if scale is None else 10  # a mean times its count is the sum again, but for the last bits
     return gold.groupBy("country").agg(
         decimal_sum("total_export_value", scale).alias("total_export_value"),
-        (decimal_sum(weighted, scale) / F.sum("transaction_count")).alias("avg_growth_rate"),
+        (decimal_sum(weighted if places is None else F.round(weighted, places), places) / F.sum("transaction_count")).alias("avg_growth_rate"),
         F.sum("transaction_count").alias("transaction_count"),
     )
 

@@ -50,7 +50,7 @@ def drop_presence(
     deadline = F.make_timestamp(
         F.year("run_date"), F.month("run_date"), F.dayofmonth("run_date"), F.lit(deadline_hour), F.lit(0), F.lit(0), F.lit("UTC")
     )
-    late = F.unix_seconds(F.col("arrived_at")) - F.unix_seconds(deadline)
+    late = (F.unix_micros(F.col("arrived_at")) - F.unix_micros(deadline)) / 1_000_000
     status = (
         F.when(F.col("arrived_at").isNull(), "missing")
         .when(late <= 0, "ready")
@@ -195,7 +195,7 @@ def late_drop_report(
         )
 
     arrived = F.col("arrived_at")
-    after_deadline = F.unix_seconds(arrived) - F.unix_seconds(run_start(F.col("run_date")))
+    after_deadline = (F.unix_micros(arrived) - F.unix_micros(run_start(F.col("run_date")))) / 1_000_000
     arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds(arrived) / 86400).cast("int"))
     first_run_after = F.when(arrived <= run_start(arrival_day), arrival_day).otherwise(F.date_add(arrival_day, 1))
     status = (

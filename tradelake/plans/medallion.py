@@ -52,7 +52,11 @@ class RunReport:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a run stores its layers: ``<root>/bronze``, ``<root>/silver``, ``<root>/gold``."""
+    """Where a run stores its layers: ``<root>/bronze``, ``<root>/silver``, ``<root>/gold``.
+
+    Appended drops have a bronze folder of their own, so that a run that
+    replaces bronze never touches them.
+    """
 
     root: str
 
@@ -60,6 +64,10 @@ class Layout:
     def bronze(self) -> str:
         return f"{self.root}/bronze"
 
+    @property
+    def appended(self) -> str:
+        return f"{self.root}/bronze_appended"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"

@@ -21,9 +21,9 @@ from tradelake.functions.dates import drop_date_from_name, drop_name_glob
 from tradelake.schema import BATCH_DATE, DROP_PREFIX, RAW_SCHEMA
 from tradelake.sources.files import DEFAULT_FORMAT, add_lineage
 
-# Loaded names are remembered this long; keeping them for years means a file
-# rewritten under an old name is still recognised as loaded.
-SEEN_FILES_AGE = "3650d"
+# Files whose modification time is this much older than the newest one would be
+# skipped.  Some copy tools leave 1970 there, so the limit lies beyond any date.
+SEEN_FILES_AGE = "1000000d"
 
 
 def start_drop_stream(
