@@ -9,7 +9,7 @@ from tradelake.__main__ import main
 
 def test_medallion_and_kpis_from_the_command_line(spark, scratch, capsys):
     source = write(f"{scratch}/landing/exports_raw.csv", csv_text(TINY_ROWS))
-    assert main(["--exact", "medallion", "--source", source, "--root", f"{scratch}/lake", "--source-file", "exports_raw.csv"]) == 0
+    assert main(["medallion", "--source", source, "--root", f"{scratch}/lake", "--source-file", "exports_raw.csv"]) == 0
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert report["rows"]["silver"] == 8 and report["rows"]["gold"] == 6
     assert main(["kpis", "--root", f"{scratch}/lake"]) == 0

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tests.tiny import tiny
 from tradelake.functions.numeric import parse_number
-from tradelake.operators import clean, dashboard, quality
+from tradelake.operators import audit, clean, dashboard, gold, quality
 from tradelake.schema import RAW_SCHEMA
 
 
@@ -31,14 +31,13 @@ def test_bad_format_counts_token_case_sensitively(spark):
 
 def test_impute_median_null_and_nan(spark):
     df = one_col(spark, [1.0, 2.0, 3.0, 4.0, None, float("nan")], DoubleType(), "v")
-    for exact in (True, False):
-        got = [r["v"] for r in clean.impute_median(df, ["v"], exact=exact).collect()]
-        assert got == [1.0, 2.0, 3.0, 4.0, 2.0, 2.0]
+    got = [r["v"] for r in clean.impute_median(df, ["v"]).collect()]
+    assert got == [1.0, 2.0, 3.0, 4.0, 2.0, 2.0]
 
 
 def test_impute_median_without_values(spark):
     df = one_col(spark, [None, float("nan")], DoubleType(), "v")
-    got = [r["v"] for r in clean.impute_median(df, ["v"], exact=True).collect()]
+    got = [r["v"] for r in clean.impute_median(df, ["v"]).collect()]
     assert got[0] is None and math.isnan(got[1])
     empty = one_col(spark, [], DoubleType(), "v")
     assert clean.impute_median(empty, ["v"]).count() == 0
@@ -121,3 +120,19 @@ def test_exporter_name_audit(spark):
     ]
     got = {r["exporter"]: (r["spellings"], r["too_long"]) for r in audit.exporter_name_audit(spark.createDataFrame(rows, RAW_SCHEMA)).collect()}
     assert got == {"Acme  Trading": (2, False), "acme trading": (2, False), "L" * 121: (1, True)}
+
+
+def test_title_case_uses_simple_case_mappings(spark):
+    # Letters whose full lower-case or title-case form differs from the simple one.
+    df = one_col(spark, ["\u0130ZMIR", "\u01c6ep", "\u01c4EP", "a \u01c5EP", "\u039f\u0394\u039f\u03a3"], name="country")
+    got = [r["country"] for r in clean.title_case(df).collect()]
+    assert got == ["Izmir", "\u01c4ep", "\u01c4ep", "A \u01c4ep", "\u039f\u03b4\u03bf\u03c3"]
+
+
+def test_reconciliation_notices_a_lost_row(spark):
+    raw = tiny(spark)
+    copies = quality.copy_counts(raw, raw.columns)
+    for kept, holds in ((copies, True), (copies.where("record_id != '8'"), False)):
+        silver = clean.clean_from_copies(kept)
+        checks = audit.layer_reconciliation(raw, silver, gold.gold_summary(silver), copies=kept).collect()
+        assert {r["check_name"]: r["holds"] for r in checks}["silver_rows"] is holds

@@ -37,7 +37,7 @@ def test_layer_laws(spark, rows):
     raw = spark.createDataFrame(rows, RAW_SCHEMA).repartition(3)
     distinct = len(Counter(key(r) for r in rows))
     assert quality.duplicate_count(raw).first()[0] == len(rows) - distinct
-    silver = clean.clean_silver(raw, exact=True)
+    silver = clean.clean_silver(raw)
     silver_rows = silver.collect()
     assert len(silver_rows) == distinct
     g = gold.gold_summary(silver)

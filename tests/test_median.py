@@ -1,4 +1,4 @@
-"""Medians against a brute-force sort, with ties, nulls and NaN."""
+"""Medians against a brute-force sort, with ties, outliers, nulls and NaN."""
 
 import math
 import random
@@ -6,58 +6,42 @@ import random
 import pytest
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tradelake.operators.median import approx_medians, exact_lower_medians
+from tradelake.operators.median import lower_medians
 
 
-def lower_median(values):
+def by_sorting(values):
     clean = sorted(v for v in values if v is not None and not math.isnan(v))
-    if not clean:
-        return None
-    return clean[(len(clean) + 1) // 2 - 1]
-
-
-def rank_ok(values, m, rel_err):
-    clean = sorted(v for v in values if v is not None and not math.isnan(v))
-    n = len(clean)
-    lo = sum(1 for v in clean if v < m)
-    hi = sum(1 for v in clean if v <= m)
-    # Some position of m among the sorted values lies within rel_err * n of n / 2.
-    return m in clean and lo - rel_err * n <= n / 2 <= hi + rel_err * n
+    return clean[(len(clean) + 1) // 2 - 1] if clean else None
 
 
 def frame(spark, cols):
-    names = list(cols)
-    rows = list(zip(*[cols[c] for c in names]))
-    return spark.createDataFrame(rows, StructType([StructField(c, DoubleType()) for c in names]))
+    rows = list(zip(*cols.values()))
+    return spark.createDataFrame(rows, StructType([StructField(c, DoubleType()) for c in cols]))
 
 
-@pytest.mark.parametrize("seed,window_rows", [(1, 10), (2, 50), (3, 1_000_000)])
-def test_exact_median_matches_sort(spark, seed, window_rows):
-    # Made-up columns: spread values, heavy ties, gaps with nulls and NaN, and no values at all.
+@pytest.mark.parametrize("seed", [1, 2])
+def test_median_matches_sort(spark, seed):
+    # Made-up columns of every kind that could mislead the buckets.
     rnd = random.Random(seed)
     n = 5000 + seed
     cols = {
         "wide": [rnd.uniform(-1e6, 1e6) for _ in range(n)],
         "ties": [float(rnd.randint(0, 20)) for _ in range(n)],
         "gaps": [rnd.choice([None, float("nan"), rnd.gauss(0, 1)]) for _ in range(n)],
+        "close": [1.0 + rnd.randint(0, 3000) * 2.0**-52 for _ in range(n)],
+        "outliers": [rnd.choice([1e308, -1e308, 5e-324, rnd.random(), math.inf, -math.inf]) for _ in range(n)],
+        "negative": [-rnd.lognormvariate(10, 2) for _ in range(n)],
+        "infinite": [math.inf] * n,
         "empty": [None] * n,
     }
-    df = frame(spark, cols).repartition(7)
-    # Small windows force narrowing rounds before the final ranking.
-    got = exact_lower_medians(df, list(cols), window_rows=window_rows)
-    for c in cols:
-        assert got[c] == lower_median(cols[c]), c
+    got = lower_medians(frame(spark, cols).repartition(7), list(cols))
+    assert got == {c: by_sorting(values) for c, values in cols.items()}
 
 
-def test_exact_median_single_value_and_even_count(spark):
-    cols = {"one": [3.0] * 1000, "even": [1.0, 2.0, 3.0, 4.0] * 250, "two": [1.0, 2.0] * 500}
-    for window_rows in (1, 10, 1_000_000):
-        got = exact_lower_medians(frame(spark, cols), list(cols), window_rows=window_rows)
-        assert got == {"one": 3.0, "even": 2.0, "two": 1.0}
+def test_median_of_few_values_and_even_counts(spark):
+    cols = {"one": [3.0] * 1000, "even": [1.0, 2.0, 3.0, 4.0] * 250, "two": [1.0, 2.0] * 500, "zero": [-1.0, 0.0] * 499 + [0.0, 0.0]}
+    assert lower_medians(frame(spark, cols), list(cols)) == {"one": 3.0, "even": 2.0, "two": 1.0, "zero": 0.0}
 
 
-def test_approx_median_within_rank_bound(spark):
-    rnd = random.Random(7)
-    vals = [rnd.lognormvariate(10, 2) for _ in range(20000)]
-    got = approx_medians(frame(spark, {"v": vals}).repartition(5), ["v"], rel_err=0.01)
-    assert rank_ok(vals, got["v"], 0.01)
+def test_median_without_rows(spark):
+    assert lower_medians(frame(spark, {"v": [1.0]}).limit(0), ["v"]) == {"v": None}

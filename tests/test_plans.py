@@ -48,18 +48,18 @@ def test_csv_scan_infers_raw_types(spark, scratch):
 def test_medallion_run_and_rerun(spark, scratch):
     path = write(f"{scratch}/landing/exports_raw.csv", csv_text(TINY_ROWS))
     root = f"{scratch}/lake"
-    report = medallion.medallion_run(spark, path, root, source_file="exports_raw.csv", exact=True)
+    report = medallion.medallion_run(spark, path, root, source_file="exports_raw.csv")
     assert report.rows == {"bronze": 9, "raw": 9, "silver": 8, "gold": 6}
     assert report.quality["duplicate_rows"] == 1 and report.quality["total_records"] == 9
     assert report.silver_nulls["country"] == 0 and report.silver_nulls["year"] == 1
     first = rows_of(table_scan(spark, "exports_dashboard"))
-    again = medallion.medallion_run(spark, path, root, source_file="exports_raw.csv", exact=True)
+    again = medallion.medallion_run(spark, path, root, source_file="exports_raw.csv")
     assert again.rows == report.rows
     assert rows_of(table_scan(spark, "exports_dashboard")) == first
     assert layer_scan(spark, f"{root}/bronze").count() == 9
     silver = layer_scan(spark, f"{root}/silver")
     assert {r["layer"] for r in silver.collect()} == {"bronze"}
-    expected = gold.gold_summary(clean.clean_silver(tiny(spark), exact=True))
+    expected = gold.gold_summary(clean.clean_silver(tiny(spark)))
     assert first == rows_of(expected)
 
 
@@ -94,6 +94,9 @@ def test_dated_drop_reads_by_position(spark, scratch):
 
 def test_daily_run_publishes_gold(spark, scratch):
     write(f"{scratch}/landing/exports_raw_01_05_2026.csv", csv_text(TINY_ROWS))
-    report = medallion.daily_run(spark, f"{scratch}/landing", f"{scratch}/lake", dt.date(2026, 5, 2), exact=True)
+    report = medallion.daily_run(spark, f"{scratch}/landing", f"{scratch}/lake", dt.date(2026, 5, 2))
     assert report.rows["gold"] == 6
     assert table_scan(spark, "exports_dashboard").count() == 6
+    silver = layer_scan(spark, f"{scratch}/lake/silver")
+    for name, frame in gold.kpi_frames(silver, 10, gold.kpi_aggregate(silver)).items():
+        assert rows_of(layer_scan(spark, f"{scratch}/lake/gold_kpi/{name}")) == rows_of(frame)

@@ -22,16 +22,14 @@ def test_quality_report(spark):
     assert len(report) == 14
 
 
-def test_fill_statistics_exact_and_approx(spark):
-    repaired = clean.repair(tiny(spark))
-    for exact in (True, False):
-        stats = clean.fill_statistics(repaired, exact=exact)
-        assert stats.medians == {"export_value_usd": 300.0, "quantity": 30.0, "growth_rate_pct": 2.0}
-        assert stats.category_mode == "Machinery"
+def test_fill_statistics(spark):
+    stats = clean.fill_statistics(clean.repair(tiny(spark)))
+    assert stats.medians == {"export_value_usd": 300.0, "quantity": 30.0, "growth_rate_pct": 2.0}
+    assert stats.category_mode == "Machinery"
 
 
 def test_silver_and_gold(spark):
-    silver = clean.clean_silver(tiny(spark), exact=True)
+    silver = clean.clean_silver(tiny(spark))
     rows = silver.collect()
     assert len(rows) == 8
     eight = [r for r in rows if r["record_id"] == "8"][0]
@@ -51,7 +49,7 @@ def test_silver_and_gold(spark):
 
 
 def test_dashboard_charts(spark):
-    g = gold.gold_summary(clean.clean_silver(tiny(spark), exact=True))
+    g = gold.gold_summary(clean.clean_silver(tiny(spark)))
     assert as_dict(dashboard.value_by_country(g).collect(), "country", "total_export_value") == {
         "Guinea-bissau": 400.0, "India": 400.0, "South Korea": 300.0, "Unknown": 200.0, "Usa": 1100.0,
     }
@@ -68,7 +66,7 @@ def test_dashboard_charts(spark):
 
 
 def test_dashboard_view_agrees_with_charts(spark):
-    g = gold.gold_summary(clean.clean_silver(tiny(spark), exact=True))
+    g = gold.gold_summary(clean.clean_silver(tiny(spark)))
     for country in (None, "Usa", "Nowhere"):
         view = dashboard.dashboard_view(g, country).collect()
         f = dashboard.country_filter(g, country)
@@ -90,7 +88,7 @@ def test_dashboard_view_agrees_with_charts(spark):
 
 
 def test_dashboard_serving_matches_views(spark):
-    g = gold.gold_summary(clean.clean_silver(tiny(spark), exact=True))
+    g = gold.gold_summary(clean.clean_silver(tiny(spark)))
     served = dashboard.dashboard_serving(g).collect()
     countries = [r["country"] for r in g.select("country").distinct().collect()]
     for selection in [None] + countries:
@@ -106,7 +104,7 @@ def test_dashboard_serving_matches_views(spark):
 
 
 def test_kpis_reconcile(spark):
-    silver = clean.clean_silver(tiny(spark), exact=True)
+    silver = clean.clean_silver(tiny(spark))
     g = gold.gold_summary(silver)
     by_country = {tuple(r) for r in gold.kpi_by_country(silver).collect()}
     rolled = {tuple(r) for r in gold.country_rollup_weighted(g).collect()}
@@ -121,7 +119,7 @@ def test_kpis_reconcile(spark):
 
 
 def test_region_shares_sum_to_one_per_year(spark):
-    silver = clean.clean_silver(tiny(spark), exact=True)
+    silver = clean.clean_silver(tiny(spark))
     rows = gold.region_share_by_year(silver).collect()
     per_year = {}
     for r in rows:
@@ -135,7 +133,7 @@ def test_layer_schemas(spark):
     from tradelake.schema import GOLD_SCHEMA, LINEAGE_SCHEMA
     from tradelake.sources.files import add_lineage
 
-    silver = clean.clean_silver(tiny(spark), exact=True)
+    silver = clean.clean_silver(tiny(spark))
     assert gold.gold_summary(silver).schema.simpleString() == GOLD_SCHEMA.simpleString()
     bronze = add_lineage(tiny(spark), source_file="exports_raw.csv")
     assert [f.simpleString() for f in bronze.schema.fields[-3:]] == [f.simpleString() for f in LINEAGE_SCHEMA.fields]

@@ -32,7 +32,6 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tradelake", description="Medallion runs over export trade records.")
     parser.add_argument("--format", default="parquet", help="storage format of the layers")
     parser.add_argument("--table", default=DASHBOARD_TABLE, help="name of the published gold table")
-    parser.add_argument("--exact", action="store_true", help="fill gaps with exact lower medians")
     sub = parser.add_subparsers(dest="command", required=True)
 
     p = sub.add_parser("medallion", help="raw CSV to bronze, silver, gold and the published table")
@@ -59,14 +58,14 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"tradelake-{args.command}")
     layout = medallion.Layout(args.root)
     if args.command == "medallion":
-        out = _report(medallion.medallion_run(spark, args.source, args.root, args.source_file, args.exact, args.table, args.format))
+        out = _report(medallion.medallion_run(spark, args.source, args.root, args.source_file, args.table, args.format))
     elif args.command == "daily":
-        out = _report(medallion.daily_run(spark, args.landing, args.root, args.run_date, args.exact, args.table, args.format))
+        out = _report(medallion.daily_run(spark, args.landing, args.root, args.run_date, args.table, args.format))
     elif args.command == "ingest":
         incremental_ingest(spark, args.landing, layout.appended, f"{args.root}/_checkpoints/bronze_appended", fmt=args.format)
         out = {"bronze": layout.appended}
     elif args.command == "refresh":
-        out = _report(medallion.refresh_from_bronze(spark, layout.appended, args.root, exact=True, table=args.table, fmt=args.format))
+        out = _report(medallion.refresh_from_bronze(spark, layout.appended, args.root, table=args.table, fmt=args.format))
     else:
         out = medallion.publish_kpis(layer_scan(spark, layout.silver, args.format), args.root, fmt=args.format)
     print(json.dumps(out, default=str))

@@ -17,4 +17,6 @@ def title_case(col: Column | str) -> Column:
     Only a space starts a word, so ``PORT-VESSALY`` becomes ``Port-vessaly`` and
     ``USA`` becomes ``Usa``.  Space-only text becomes the empty string.
     """
-    return F.initcap(trim_spaces(col))
+    # Before and after: letters for which initcap does not use the simple case mappings.
+    lowered = F.translate(trim_spaces(col), "\u0130\u03a3", "i\u03c3")
+    return F.translate(F.initcap(lowered), "\u01c5\u01c8\u01cb\u01f2", "\u01c4\u01c7\u01ca\u01f1")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import audit, clean, dashboard, gold, landing, quality
-from tradelake.operators.median import as_values, first_pass_aggs, lower_medians, median_frame
+from tradelake.operators.median import median_frame
 from tradelake.schema import DASHBOARD_TABLE, MEDIAN_COLUMNS, RAW_COLUMNS
 from tradelake.session import run_folder, stage
 from tradelake.sources import files, tables
@@ -31,14 +31,13 @@ def _repaired(spark: SparkSession, folder: str) -> DataFrame:
     return clean.repair(_raw(spark, folder))
 
 
-def _staged_repaired(spark: SparkSession, folder: str) -> tuple[DataFrame, dict]:
-    """Repaired rows written once, with the first exact-median pass observed on the way."""
-    repaired = _repaired(spark, folder)
-    return stage(repaired, "repaired", first_pass_aggs(repaired, MEDIAN_COLUMNS, exact=True))
+def _staged_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """Repaired rows, written once for the passes that follow."""
+    return stage(_repaired(spark, folder), "repaired")
 
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.clean_silver(_raw(spark, folder), exact=True, materialize=True)
+    return clean.clean_silver(_raw(spark, folder))
 
 
 def _gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,11 +62,11 @@ def layer_overwrite_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def published_table_scan_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish gold as the dashboard table at an explicit path (twice) and read it by name."""
+    """Publish gold as the dashboard table at an explicit path, replace it there, and read it by name."""
     path = run_folder(spark, "published") + "/gold"
-    g = _gold(spark, folder)
+    g = stage(_gold(spark, folder), "gold")
+    files.publish_table(g, DASHBOARD_TABLE, path)
     files.publish_table(g, DASHBOARD_TABLE, path)
-    files.publish_table(files.layer_scan(spark, path), DASHBOARD_TABLE, path + "_again")
     return files.table_scan(spark, DASHBOARD_TABLE)
 
 
@@ -126,23 +125,13 @@ def fix_negatives_job(spark: SparkSession, folder: str) -> DataFrame:
     return clean.fix_negatives(_raw(spark, folder))
 
 
-def approx_median_job(spark: SparkSession, folder: str) -> DataFrame:
-    return median_frame(_repaired(spark, folder), MEDIAN_COLUMNS, exact=False)
-
-
-def exact_median_job(spark: SparkSession, folder: str) -> DataFrame:
-    repaired, first = _staged_repaired(spark, folder)
-    return median_frame(repaired, MEDIAN_COLUMNS, exact=True, first=first)
+def median_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact lower medians of value, quantity and growth."""
+    return median_frame(_staged_repaired(spark, folder), MEDIAN_COLUMNS)
 
 
 def impute_median_job(spark: SparkSession, folder: str) -> DataFrame:
-    repaired, first = _staged_repaired(spark, folder)
-    medians = lower_medians(repaired, MEDIAN_COLUMNS, exact=True, first=first)
-    return clean.impute_median(repaired, MEDIAN_COLUMNS, medians=medians)
-
-
-def impute_median_approx_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.impute_median(_repaired(spark, folder), MEDIAN_COLUMNS, exact=False)
+    return clean.impute_median(_staged_repaired(spark, folder), MEDIAN_COLUMNS)
 
 
 def column_mode_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +139,7 @@ def column_mode_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_mode_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.impute_mode(clean.drop_duplicates(_raw(spark, folder)))
+    return clean.impute_mode(stage(clean.drop_duplicates(_raw(spark, folder)), "distinct"))
 
 
 def title_case_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,8 +159,7 @@ def clean_silver_exact_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_fill_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
-    repaired, first = _staged_repaired(spark, folder)
-    return clean.fill_statistics_frame(repaired, exact=True, first=first)
+    return clean.fill_statistics_frame(_staged_repaired(spark, folder))
 
 
 def imputed_cell_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,20 +217,19 @@ def country_rollup_weighted_job(spark: SparkSession, folder: str) -> DataFrame:
 def layer_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and totals across raw, silver, gold and the charts.
 
-    One grouping of identical raw rows gives both the raw counts and silver's
-    deduplicated rows (staged once, with the first median pass observed);
-    gold is stored once and read by the four gold-side checks.
+    One grouping of identical raw rows gives both the surplus copies and
+    silver's deduplicated rows; gold is stored once and read by the four
+    gold-side checks.
     """
-    grouped = quality.copy_counts(_raw(spark, folder), RAW_COLUMNS)
-    first_pass = first_pass_aggs(None, MEDIAN_COLUMNS, True, values=as_values(clean.repaired_values()))
-    copies, first = stage(grouped, "copies", first_pass)
-    silver = clean.clean_from_copies(copies, exact=True, first=first)
-    return audit.layer_reconciliation(None, silver, stage(gold.gold_summary(silver), "gold"), copies=copies)
+    raw = _raw(spark, folder)
+    copies = stage(quality.copy_counts(raw, RAW_COLUMNS), "copies")
+    silver = clean.clean_from_copies(copies)
+    return audit.layer_reconciliation(raw, silver, stage(gold.gold_summary(silver), "gold"), copies=copies)
 
 
 def row_count_by_layer_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
-    silver = clean.clean_silver(raw, exact=True, materialize=True)
+    silver = clean.clean_silver(raw)
     bronze = files.add_lineage(raw, source_file="exports_raw.csv")
     return audit.row_count_by_layer(raw, bronze, silver, gold.gold_summary(silver))
 
@@ -352,3 +339,18 @@ def exporter_name_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 def region_share_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's share of every year's export total, from exact silver."""
     return gold.region_share_by_year(_silver(spark, folder))
+
+
+def restated_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Records delivered again under the same id with other contents."""
+    return audit.restated_records(_silver(spark, folder))
+
+
+def export_growth_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported growth against the growth of each country's yearly totals."""
+    return gold.growth_check(_silver(spark, folder))
+
+
+def comparative_advantage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revealed comparative advantage of every country and category."""
+    return gold.comparative_advantage(_gold(spark, folder))

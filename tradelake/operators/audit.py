@@ -25,7 +25,7 @@ def _emit(agg: DataFrame, rows) -> DataFrame:
 
 
 def layer_reconciliation(
-    raw: DataFrame | None,
+    raw: DataFrame,
     silver: DataFrame,
     gold: DataFrame,
     scale: int | None = DEFAULT_SCALE,
@@ -36,17 +36,19 @@ def layer_reconciliation(
     One row per check with its two sides and whether they agree (totals within
     a relative 1e-9).  Each layer is aggregated once; the sides are paired by a
     small final grouping, with no join.  ``copies`` (distinct raw rows with copy
-    counts, see ``quality.copy_counts``) may stand in for ``raw``: it already
-    holds the raw row count and the duplicate count.
+    counts, see ``quality.copy_counts``) saves grouping ``raw`` again for its
+    surplus copies; the raw rows themselves are always counted in ``raw``, so a
+    row lost on the way to silver shows.
     """
     if copies is not None:
-        raw_side = copies.agg(
-            F.coalesce(F.sum(COPIES) - F.sum(F.col(COPIES) - 1), F.lit(0)).cast("long").alias("expected_silver_rows")
-        )
+        surplus = copies.agg(F.coalesce(F.sum(F.col(COPIES) - 1), F.lit(0)).alias("duplicate_rows"))
     else:
-        raw_side = raw.agg(F.count(F.lit(1)).alias("n")).unionByName(
-            duplicate_count(raw).select((-F.col("duplicate_rows")).alias("n"))
-        ).agg(F.sum("n").alias("expected_silver_rows"))
+        surplus = duplicate_count(raw)
+    raw_side = (
+        raw.agg(F.count(F.lit(1)).alias("n"))
+        .unionByName(surplus.select((-F.col("duplicate_rows")).alias("n")))
+        .agg(F.sum("n").alias("expected_silver_rows"))
+    )
     silver_side = silver.agg(
         F.count(F.lit(1)).alias("rows"), decimal_sum("export_value_usd", scale).alias("total")
     )
@@ -151,3 +153,22 @@ def exporter_name_audit(raw: DataFrame, max_length: int = 120, col: str = "expor
         .where(F.col("too_long") | (F.col("spellings") > 1))
         .select("exporter", "normalised", "rows", "spellings", "too_long")
     )
+
+
+def restated_records(silver: DataFrame, scale: int | None = DEFAULT_SCALE) -> DataFrame:
+    """Record ids that several silver rows carry, each of which every total counts.
+
+    versions is their number, lowest_value and highest_value the range of their
+    export values, and counted_value what the totals hold for the id.
+    """
+    value = F.col("export_value_usd")
+    return (
+        silver.groupBy("record_id")
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.min(value).alias("lowest_value"),
+            F.max(value).alias("highest_value"),
+            decimal_sum(value, scale).alias("counted_value"),
+        )
+        .where("versions > 1")
+    )

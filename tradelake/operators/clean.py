@@ -31,7 +31,7 @@ from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, Struc
 from tradelake.functions.numeric import parse_number
 from tradelake.functions.text import title_case as title_case_expr
 from tradelake.functions.text import trim_spaces
-from tradelake.operators.median import DEFAULT_REL_ERR, first_pass_aggs, lower_medians
+from tradelake.operators.median import lower_medians
 from tradelake.schema import MEDIAN_COLUMNS, PLACEHOLDER, RAW_COLUMNS
 from tradelake.session import stage
 
@@ -68,15 +68,6 @@ def fix_negatives(df: DataFrame, col: str = "export_value_usd") -> DataFrame:
     return df.withColumn(col, F.abs(F.col(col)))
 
 
-def repaired_values() -> dict:
-    """The median columns as silver's steps 2-3 make them, as expressions over raw columns."""
-    return {
-        "export_value_usd": F.abs(F.col("export_value_usd")),
-        "quantity": quantity_value(),
-        "growth_rate_pct": F.col("growth_rate_pct"),
-    }
-
-
 def repair(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Steps 1-3 of silver: deduplicate, parse quantity, take absolute values."""
     return fix_negatives(parse_quantity(drop_duplicates(df, ignore)))
@@ -92,15 +83,14 @@ def _fill_median(df: DataFrame, col: str, value) -> Column:
     return F.coalesce(c, F.lit(value).cast(dtype))
 
 
-def impute_median(df: DataFrame, cols: Sequence[str] = MEDIAN_COLUMNS, exact: bool = True, medians: Mapping | None = None) -> DataFrame:
-    """Fill null and NaN in ``cols`` with each column's median.
+def impute_median(df: DataFrame, cols: Sequence[str] = MEDIAN_COLUMNS, medians: Mapping | None = None) -> DataFrame:
+    """Fill null and NaN in ``cols`` with each column's exact lower median.
 
-    ``exact`` picks the exact lower median; otherwise the sketch median.  A
-    column without any value stays as it is.  The medians take a few passes
+    A column without any value stays as it is.  The medians take a few passes
     over ``df``; for a large input stage it first (``tradelake.session.stage``)
     or pass ``medians`` computed elsewhere.
     """
-    medians = medians if medians is not None else lower_medians(df, cols, exact)
+    medians = medians if medians is not None else lower_medians(df, cols)
     return df.withColumns({c: _fill_median(df, c, medians.get(c)) for c in cols})
 
 
@@ -182,25 +172,19 @@ FILL_STATISTICS_SCHEMA = StructType(
 )
 
 
-def fill_statistics(
-    repaired: DataFrame, exact: bool = True, rel_err: float = DEFAULT_REL_ERR, first: dict | None = None
-) -> FillStatistics:
-    """Medians of value, quantity and growth and the category mode of repaired rows.
-
-    ``first`` may hold the first median pass (``median.first_pass_aggs``)
-    already computed, for example observed while the repaired rows were staged.
-    """
+def fill_statistics(repaired: DataFrame) -> FillStatistics:
+    """Medians of value, quantity and growth and the category mode of repaired rows."""
     # The mode and the medians are independent jobs; submitting the mode from
     # a second thread lets Spark run both at once.
     with ThreadPoolExecutor(max_workers=1) as pool:
         mode = pool.submit(inheritable_thread_target(repaired.sparkSession)(mode_value), repaired)
-        medians = lower_medians(repaired, MEDIAN_COLUMNS, exact, rel_err, first)
+        medians = lower_medians(repaired, MEDIAN_COLUMNS)
         return FillStatistics(medians, mode.result())
 
 
-def fill_statistics_frame(repaired: DataFrame, exact: bool = True, first: dict | None = None) -> DataFrame:
+def fill_statistics_frame(repaired: DataFrame) -> DataFrame:
     """The fill statistics as a one-row DataFrame."""
-    stats = fill_statistics(repaired, exact, first=first)
+    stats = fill_statistics(repaired)
     return repaired.sparkSession.createDataFrame([stats.as_row()], FILL_STATISTICS_SCHEMA)
 
 
@@ -212,15 +196,13 @@ def apply_fills(repaired: DataFrame, stats: FillStatistics) -> DataFrame:
     return repaired.withColumns(fills)
 
 
-def clean_from_copies(
-    copies: DataFrame, exact: bool = True, rel_err: float = DEFAULT_REL_ERR, first: dict | None = None
-) -> DataFrame:
+def clean_from_copies(copies: DataFrame) -> DataFrame:
     """Silver rows from distinct rows with copy counts (see ``quality.copy_counts``).
 
     Steps 2-6 of silver; the grouping already did step 1.
     """
     repaired = repair_copies(copies)
-    return apply_fills(repaired, fill_statistics(repaired, exact, rel_err, first))
+    return apply_fills(repaired, fill_statistics(repaired))
 
 
 def repair_copies(copies: DataFrame) -> DataFrame:
@@ -228,30 +210,17 @@ def repair_copies(copies: DataFrame) -> DataFrame:
     return fix_negatives(parse_quantity(copies.drop("__copies")))
 
 
-def clean_silver(
-    raw: DataFrame,
-    exact: bool = True,
-    rel_err: float = DEFAULT_REL_ERR,
-    compare: Sequence[str] = RAW_COLUMNS,
-    materialize: bool = True,
-) -> DataFrame:
+def clean_silver(raw: DataFrame, compare: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Raw or bronze rows to silver rows.
 
     Deduplication compares only ``compare`` (the raw columns), so lineage
-    columns never keep a re-sent row alive.  ``exact`` picks exact lower
-    medians (deterministic) over sketch medians (one pass, the default of the
-    production silver step).  ``materialize`` writes the repaired rows once as
-    a table in the shared checkpoint folder, so the statistics passes and the
-    fill read them instead of deduplicating again; the first median pass is
-    observed during that write.
-    Turn it off only for small inputs where recomputing is cheaper than writing.
+    columns never keep a re-sent row alive.  The repaired rows are written once
+    as a table in the shared checkpoint folder, so the statistics passes and the
+    fill read them instead of deduplicating again.
     """
     ignore = [c for c in raw.columns if c not in compare]
-    repaired = repair(raw, ignore)
-    first = None
-    if materialize:
-        repaired, first = stage(repaired, "silver-repaired", first_pass_aggs(repaired, MEDIAN_COLUMNS, exact, rel_err))
-    return apply_fills(repaired, fill_statistics(repaired, exact, rel_err, first))
+    repaired = stage(repair(raw, ignore), "silver-repaired")
+    return apply_fills(repaired, fill_statistics(repaired))
 
 
 def imputed_cell_counts(repaired: DataFrame) -> DataFrame:

@@ -174,3 +174,51 @@ def region_share_by_year(silver: DataFrame, scale: int | None = DEFAULT_SCALE) -
     return per_region.withColumn(
         "share_of_year", F.when(year_total != 0, F.col("total_export_value") / year_total)
     ).select("year", "region", "total_export_value", "share_of_year", "transaction_count")
+
+
+def growth_check(silver: DataFrame, scale: int | None = DEFAULT_SCALE) -> DataFrame:
+    """The growth that reporters state next to the growth that their country's yearly totals show.
+
+    One row per country and year; rows without a year are left out.
+    previous_total is the country's total of the calendar year before, null
+    where it has none, and computed_growth_pct is null without one or if it is 0.
+    """
+    yearly = silver.where("year is not null").groupBy("country", "year").agg(
+        decimal_sum("export_value_usd", scale).alias("total_export_value"),
+        decimal_mean("growth_rate_pct", scale).alias("reported_growth_pct"),
+    )
+    # The window holds one row per year of a country.
+    years = Window.partitionBy("country").orderBy("year")
+    follows = F.lag("year").over(years) == F.col("year") - 1
+    previous = F.when(follows, F.lag("total_export_value").over(years))
+    growth = F.when(F.col("previous_total") != 0, 100 * (F.col("total_export_value") / F.col("previous_total") - 1))
+    return (
+        yearly.withColumn("previous_total", previous)
+        .withColumn("computed_growth_pct", growth)
+        .select("country", "year", "total_export_value", "previous_total", "computed_growth_pct", "reported_growth_pct")
+    )
+
+
+def comparative_advantage(gold: DataFrame, scale: int | None = DEFAULT_SCALE) -> DataFrame:
+    """Which categories each country exports more of than the world does on average.
+
+    ``advantage`` is the category's share of the country's exports divided by its
+    share of the world's, so a country is specialised where it is above 1.  A
+    quotient with a null or zero divisor is null.  The windows run over one row
+    per country and category.
+    """
+    pairs = gold.groupBy("country", "product_category").agg(decimal_sum("total_export_value", scale).alias("total_export_value"))
+    money = F.col("total_export_value")
+    if scale is not None:
+        money = money.try_cast(DecimalType(38, scale))
+
+    def total(*keys: str) -> Column:
+        return F.sum(money).over(Window.partitionBy(*keys)).cast("double")
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.when(whole != 0, part / whole)
+
+    shares = pairs.withColumns(
+        {"country_share": ratio(F.col("total_export_value"), total("country")), "world_share": ratio(total("product_category"), total())}
+    )
+    return shares.withColumn("advantage", ratio(F.col("country_share"), F.col("world_share")))

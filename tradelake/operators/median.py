@@ -1,36 +1,27 @@
-"""Column medians as silver's fill values.
-
-Two forms:
-
-* approximate: Spark's quantile sketch (``percentile_approx``), one pass, any
-  value whose rank is within ``rel_err * n`` of the median;
-* exact lower median: the value at position ``ceil(n / 2)`` of the sorted
-  non-null, non-NaN values.
-
-The exact form never gathers a whole column in one task.  A sketch brackets
-the target rank; one pass then ranks the bracket's distinct values while
-counting every value below the bracket, which fixes each value's exact rank.
-The sketch's rank guarantee bounds the bracket; if that bound exceeds
-``window_rows`` values, counting passes first narrow the range.  The sketch
-only decides speed; the counts make the answer exact, and a bracket that
-misses the rank is widened and tried again.
+"""Exact column medians, the values silver fills gaps with.
+
+The lower median is the value at position ``ceil(n / 2)`` of the sorted values,
+nulls and NaN left out.  It is found by counting, never by gathering a column:
+values are counted in buckets that keep their order, the bucket that holds the
+middle rank is split into finer ones, and so on until it holds one distinct
+value.  Each pass is one grouped count for all columns, which combines map-side,
+so the number of rows it moves depends on the buckets and not on the input.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
-# Relative rank error of the sketch; ten times tighter than the 1 % the
-# approximate fill promises, while the sketch stays a few thousand entries.
-DEFAULT_REL_ERR = 0.001
+STEPS = 64  # buckets of the first pass for each doubling of the value
+PARTS = 1 << 17  # buckets of every later pass
+LOWEST, HIGHEST = -1100, 1100  # binary logarithms beyond those of all finite doubles
 
 
-def _values(df: DataFrame, cols: Sequence[str]) -> dict:
+def _values(df: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
     """Each column as a double with NaN turned into null."""
     types = {f.name: f.dataType for f in df.schema.fields}
     out = {}
@@ -42,223 +33,54 @@ def _values(df: DataFrame, cols: Sequence[str]) -> dict:
     return out
 
 
-DEFAULT_BRACKET = 0.002
+def _by_magnitude(v: Column) -> Column:
+    """Buckets for any values: the sign with steps of the logarithm, infinities apart from all else."""
+    size = F.floor((F.least(F.log2(F.abs(v)), F.lit(float(HIGHEST))) - LOWEST) * STEPS)
+    return F.when(v == 0, F.lit(0)).when(v > 0, size).when(v < 0, -size)
 
 
-def approx_median_aggs(df: DataFrame, cols: Sequence[str], rel_err: float = DEFAULT_REL_ERR, values: dict | None = None) -> list:
-    """Aggregate expressions of the sketch medians, one column each named like its input.
-
-    ``values`` may give the column expressions to use instead of ``df``'s columns
-    (doubles with NaN already turned into null).
-    """
-    vals = values if values is not None else _values(df, cols)
-    accuracy = max(1, int(math.ceil(1.0 / rel_err)))
-    return [F.percentile_approx(vals[c], 0.5, accuracy).alias(c) for c in cols]
+def _by_distance(v: Column, lowest: float, highest: float) -> Column:
+    """Equal parts of a range, whose two ends always fall into different ones; null outside."""
+    part = F.floor((v - F.lit(lowest)) / F.lit(highest - lowest) * PARTS)
+    return F.when((v >= F.lit(lowest)) & (v <= F.lit(highest)), part)
 
 
-def approx_medians(df: DataFrame, cols: Sequence[str], rel_err: float = DEFAULT_REL_ERR, first: dict | None = None) -> dict:
-    """Approximate medians of several columns in one pass; None for a column with no value.
+def lower_medians(df: DataFrame, cols: Sequence[str]) -> dict:
+    """Exact lower medians of several columns; None for a column without any value.
 
-    ``first`` may hold the values of ``approx_median_aggs`` already computed
-    (for example observed while the rows were written), saving the pass.
+    Takes a few passes over ``cols``; stage ``df`` first if it is costly to compute.
     """
-    row = first if first is not None else df.agg(*approx_median_aggs(df, cols, rel_err)).first()
-    return {c: (None if row is None else row[c]) for c in cols}
-
-
-def _sketch(v, cond, q: float, width: float):
-    lo_q, hi_q = max(0.0, q - width), min(1.0, q + width)
-    accuracy = int(math.ceil(4.0 / width))
-    return F.percentile_approx(F.when(cond, v), F.array(F.lit(lo_q), F.lit(hi_q)), accuracy)
-
-
-def exact_first_pass_aggs(
-    df: DataFrame, cols: Sequence[str], bracket: float = DEFAULT_BRACKET, values: dict | None = None
-) -> list:
-    """The first pass of the exact median: each column's count and a sketched middle bracket."""
-    vals = values if values is not None else _values(df, cols)
-    return [F.count(vals[c]).alias(f"{c}__n") for c in cols] + [
-        _sketch(vals[c], F.lit(True), 0.5, bracket).alias(c) for c in cols
-    ]
-
-
-def _rank_pass(df: DataFrame, vals: dict, plans: dict) -> dict:
-    """Pick each column's value of a given rank, in one scan and one small shuffle.
-
-    ``plans[c]`` holds the current range ``lo``/``hi`` (None = unbounded), the
-    target rank ``k`` within that range, and a bracket ``blo``/``bhi`` inside it
-    (None = the whole range).  Values of the range below the bracket collapse
-    into one counted row per column; values inside the bracket are counted per
-    distinct value; a running count ordered by value then gives every value's
-    rank.  Returns the picked values; a column whose rank lies outside its
-    bracket is left out.
-    """
-    items = []
-    for c, p in plans.items():
-        v = vals[c]
-        in_range = v.isNotNull()
-        if p["lo"] is not None:
-            in_range = in_range & (v >= F.lit(p["lo"]))
-        if p["hi"] is not None:
-            in_range = in_range & (v <= F.lit(p["hi"]))
-        below = F.lit(False) if p["blo"] is None else v < F.lit(p["blo"])
-        inside = F.lit(True) if p["blo"] is None else (v >= F.lit(p["blo"])) & (v <= F.lit(p["bhi"]))
-        keep = in_range & (below | inside)
-        items.append(
-            F.when(keep, F.struct(F.lit(c).alias("column_name"), F.when(~below, v).alias("value")))
+    values = _values(df, cols)
+    medians = dict.fromkeys(cols)
+    # The range that holds each column's median and the rank sought within it; at first everything.
+    ranges: dict[str, tuple | None] = dict.fromkeys(cols)
+    while ranges:
+        cells = []
+        for c, known in ranges.items():
+            bucket = _by_distance(values[c], *known[:2]) if known else _by_magnitude(values[c])
+            cells.append(F.struct(F.lit(c).alias("column_name"), bucket.alias("bucket"), values[c].alias("value")))
+        counts = (
+            df.select(F.inline(F.array(*cells)))
+            .where("bucket is not null")
+            .groupBy("column_name", "bucket")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
         )
-    rows = df.select(F.explode(F.array(*items)).alias("r")).where(F.col("r").isNotNull()).select("r.*")
-    counted = rows.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("column_name").orderBy(F.asc_nulls_first("value"))
-    ranked = counted.withColumn("upto", F.sum("n").over(order))
-    target = F.coalesce(*[F.when(F.col("column_name") == c, F.lit(p["k"])) for c, p in plans.items()])
-    picked = ranked.where(
-        F.col("value").isNotNull() & (F.col("upto") >= target) & (F.col("upto") - F.col("n") < target)
-    ).select("column_name", "value")
-    return {r["column_name"]: r["value"] for r in picked.collect()}
-
-
-def exact_lower_medians(
-    df: DataFrame,
-    cols: Sequence[str],
-    bracket: float = DEFAULT_BRACKET,
-    window_rows: int = 2_000_000,
-    first: dict | None = None,
-) -> dict:
-    """Exact lower medians of several columns; None for a column with no value.
-
-    The first pass counts each column and sketches a bracket of relative width
-    ``bracket`` around its middle (it can be observed while the rows are
-    written, see ``exact_first_pass_aggs``).  The quantile sketch bounds the
-    bracket to about ``2.5 * bracket * n`` values, so when that is at most
-    ``window_rows`` one more pass ranks the bracket's distinct values and
-    counts everything below it, which settles the median.  Larger inputs first
-    narrow the range: a counting pass fixes the rank inside the bracket, a new
-    sketch brackets that rank, and so on.  All columns share every pass, and no
-    task ever holds more than ``window_rows`` distinct values.
-    """
-    vals = _values(df, cols)
-    cols = list(cols)
-    if first is None:
-        first = df.agg(*exact_first_pass_aggs(df, cols, bracket)).first()
-    # Per column: the current range [lo, hi] (None = unbounded) holding m values,
-    # the target rank k (1-based) within it, and the sketched bracket inside it.
-    state = {}
-    for c in cols:
-        n = first[f"{c}__n"] if first is not None else 0
-        if n:
-            blo, bhi = first[c]
-            state[c] = {"lo": None, "hi": None, "k": (n + 1) // 2, "m": n, "width": bracket, "blo": blo, "bhi": bhi}
-    result = {c: None for c in cols}
-
-    def in_range(c):
-        s = state[c]
-        cond = vals[c].isNotNull()
-        if s["lo"] is not None:
-            cond = cond & (vals[c] >= F.lit(s["lo"]))
-        if s["hi"] is not None:
-            cond = cond & (vals[c] <= F.lit(s["hi"]))
-        return cond
-
-    while state:
-        # Columns whose whole range, or whose bracket, is small enough to rank.
-        ready = {}
-        for c, s in state.items():
-            if s["blo"] is not None and 2.5 * s["width"] * s["m"] <= window_rows:
-                ready[c] = s
-            elif s["m"] <= window_rows:
-                ready[c] = {**s, "blo": None, "bhi": None}
-        if ready:
-            picks = _rank_pass(df, vals, ready)
-            for c, p in ready.items():
-                if c in picks:
-                    result[c] = picks[c]
-                    del state[c]
-                else:
-                    # The rank fell outside the bracket: widen it and sketch again.
-                    state[c]["blo"] = None
-                    state[c]["width"] = min(0.5, state[c]["width"] * 4)
-            continue
-        # Every remaining range is large: bracket where needed, then narrow.
-        need_sketch = [c for c in state if state[c]["blo"] is None]
-        if need_sketch:
-            row = df.agg(
-                *[
-                    _sketch(vals[c], in_range(c), state[c]["k"] / state[c]["m"], state[c]["width"]).alias(c)
-                    for c in need_sketch
-                ]
-            ).first()
-            for c in need_sketch:
-                state[c]["blo"], state[c]["bhi"] = row[c]
-            continue
-        count_aggs = []
-        for c, s in state.items():
-            r = in_range(c)
-            count_aggs.append(F.count_if(r & (vals[c] < F.lit(s["blo"]))).alias(f"{c}__below"))
-            count_aggs.append(
-                F.count_if(r & (vals[c] >= F.lit(s["blo"])) & (vals[c] <= F.lit(s["bhi"]))).alias(f"{c}__within")
-            )
-        tallies = df.agg(*count_aggs).first()
-        for c, s in state.items():
-            below, within = tallies[f"{c}__below"], tallies[f"{c}__within"]
-            if below < s["k"] <= below + within and within < s["m"]:
-                s.update(lo=s["blo"], hi=s["bhi"], k=s["k"] - below, m=within)
-            elif s["width"] >= 0.5:
-                # The sketch missed even the widest bracket: rank the whole range.
-                s["m"] = 0
+        column = Window.partitionBy("column_name")
+        before = F.sum("n").over(column.orderBy("bucket")) - F.col("n")
+        middle = F.floor((F.sum("n").over(column) + 1) / 2)
+        sought = F.coalesce(*[F.when(F.col("column_name") == c, F.lit(known[2])) for c, known in ranges.items() if known], middle)
+        ranked = counts.withColumn("rank", sought - before).where("rank between 1 and n")
+        ranges = {}
+        for row in ranked.collect():  # one bucket per column
+            if row["lowest"] == row["highest"]:
+                medians[row["column_name"]] = row["lowest"]
             else:
-                s["width"] = min(0.5, s["width"] * 4)
-            s["blo"] = s["bhi"] = None
-            if s["lo"] is not None and s["lo"] == s["hi"]:
-                # One distinct value left: the ranking is trivial.
-                s["m"] = 1
-    return result
-
-
-def first_pass_aggs(
-    df: DataFrame | None, cols: Sequence[str], exact: bool = True, rel_err: float = DEFAULT_REL_ERR, values: dict | None = None
-) -> list:
-    """Aggregates of the first median pass, to be computed alongside other work.
-
-    ``values`` may give the column expressions (doubles, NaN as null) in place
-    of ``df``'s columns.
-    """
-    if exact:
-        return exact_first_pass_aggs(df, cols, values=values)
-    return approx_median_aggs(df, cols, rel_err, values=values)
-
-
-def as_values(exprs: dict) -> dict:
-    """Column expressions as median inputs: doubles with NaN turned into null."""
-    return {c: F.nanvl(e.cast(DoubleType()), F.lit(None).cast(DoubleType())) for c, e in exprs.items()}
+                ranges[row["column_name"]] = row["lowest"], row["highest"], row["rank"]
+    return medians
 
 
-def lower_medians(
-    df: DataFrame, cols: Sequence[str], exact: bool = True, rel_err: float = DEFAULT_REL_ERR, first: dict | None = None
-) -> dict:
-    """Fill values for ``cols``: exact lower medians, or sketch medians when ``exact`` is false.
-
-    ``first`` may hold the already computed values of ``first_pass_aggs``.
-    """
-    if exact:
-        return exact_lower_medians(df, cols, first=first)
-    return approx_medians(df, cols, rel_err, first=first)
-
-
-def median_frame(
-    df: DataFrame, cols: Sequence[str], exact: bool = True, rel_err: float = DEFAULT_REL_ERR, first: dict | None = None
-) -> DataFrame:
+def median_frame(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column_name, median)`` rows, one per column, in the given order."""
-    values = lower_medians(df, cols, exact, rel_err, first)
+    medians = lower_medians(df, cols)
     schema = StructType([StructField("column_name", StringType()), StructField("median", DoubleType())])
-    return df.sparkSession.createDataFrame([(c, values[c]) for c in cols], schema)
-
-
-def approx_median(df: DataFrame, cols: Sequence[str], rel_err: float = DEFAULT_REL_ERR) -> DataFrame:
-    """``(column_name, median)``: sketch medians within ``rel_err`` rank error."""
-    return median_frame(df, cols, exact=False, rel_err=rel_err)
-
-
-def exact_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(column_name, median)``: exact lower medians."""
-    return median_frame(df, cols, exact=True)
+    return df.sparkSession.createDataFrame([(c, medians[c]) for c in cols], schema)

@@ -16,12 +16,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators.clean import clean_from_copies, repaired_values
-from tradelake.operators.median import as_values, first_pass_aggs
+from tradelake.operators.clean import clean_from_copies
 from tradelake.operators.gold import gold_summary, kpi_aggregate, kpi_frames, kpi_union
-from tradelake.operators.median import DEFAULT_REL_ERR
 from tradelake.operators.quality import copy_counts, copy_measures, quality_metric_names
-from tradelake.schema import DASHBOARD_TABLE, MEDIAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from tradelake.schema import DASHBOARD_TABLE, RAW_COLUMNS, RAW_SCHEMA
 from tradelake.session import stage
 from tradelake.sources.drops import dated_batch_scan
 from tradelake.sources.files import (
@@ -112,16 +110,13 @@ def silver_build(
     spark: SparkSession,
     bronze_path: str,
     silver_path: str,
-    exact: bool = False,
-    rel_err: float = DEFAULT_REL_ERR,
     fmt: str = DEFAULT_FORMAT,
     report: RunReport | None = None,
 ) -> RunReport:
     """Profile bronze, clean it into silver and replace the silver layer.
 
     Duplicates are found on the raw columns only, lineage columns are carried
-    along.  ``exact=False`` fills gaps with sketch medians (one pass, rank error
-    within ``rel_err``); ``exact=True`` with exact lower medians.
+    along.
     """
     report = report or RunReport()
     bronze = layer_scan(spark, bronze_path, fmt)
@@ -130,16 +125,12 @@ def silver_build(
     # One shuffle groups identical raw rows: the groups are the deduplicated
     # rows, and their copy counts give the quality report.
     grouped = copy_counts(bronze, raw_cols, keep=lineage)
-    # The quality counts (weighted by copies) and the first median pass (over
-    # the distinct rows as repaired) are observed while the groups are staged,
-    # so neither needs a pass of its own.
-    quality_aggs = copy_measures(raw_cols)
-    median_aggs = first_pass_aggs(None, MEDIAN_COLUMNS, exact, rel_err, values=as_values(repaired_values()))
-    copies, observed = stage(grouped, "silver-copies", observe=quality_aggs + median_aggs)
+    # The quality counts (weighted by copies) are observed while the groups are
+    # staged, so they need no pass of their own.
+    copies, observed = stage(grouped, "silver-copies", observe=copy_measures(raw_cols))
     report.quality = {name: int(observed[name]) for name in quality_metric_names(raw_cols)}
     log.info("quality report before cleaning: %s", report.quality)
-    first = {k: v for k, v in observed.items() if k not in report.quality}
-    silver = clean_from_copies(copies, exact=exact, rel_err=rel_err, first=first).select(*bronze.columns)
+    silver = clean_from_copies(copies).select(*bronze.columns)
     observe = [_rows()] + [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in silver.columns]
     observed = layer_overwrite(silver, silver_path, fmt, observe=observe)
     report.rows["silver"] = observed.pop("rows")
@@ -170,7 +161,6 @@ def medallion_run(
     source: str,
     root: str,
     source_file: str | None = None,
-    exact: bool = False,
     table: str = DASHBOARD_TABLE,
     fmt: str = DEFAULT_FORMAT,
 ) -> RunReport:
@@ -178,8 +168,10 @@ def medallion_run(
     layout = Layout(root)
     report = RunReport()
     bronze_ingest(spark, source, layout.bronze, source_file, fmt=fmt, report=report)
+    # Rows read from the file against rows that the stored layer really holds.
     report.rows["raw"] = report.rows["bronze"]
-    silver_build(spark, layout.bronze, layout.silver, exact=exact, fmt=fmt, report=report)
+    report.rows["bronze"] = layer_scan(spark, layout.bronze, fmt).count()
+    silver_build(spark, layout.bronze, layout.silver, fmt=fmt, report=report)
     gold_build(layer_scan(spark, layout.silver, fmt), layout.gold, table, fmt, report)
     log.info("rows per layer: %s", report.rows)
     return report
@@ -204,16 +196,17 @@ def daily_run(
     landing: str,
     root: str,
     run_date: dt.date,
-    exact: bool = False,
     table: str = DASHBOARD_TABLE,
     fmt: str = DEFAULT_FORMAT,
 ) -> RunReport:
-    """The scheduled daily job: yesterday's dated drop through bronze, silver and gold."""
+    """The scheduled daily job: yesterday's dated drop through bronze, silver, gold and the KPI folders."""
     layout = Layout(root)
     report = RunReport()
     load_dated_drop(spark, landing, layout.bronze, run_date, fmt, report)
-    silver_build(spark, layout.bronze, layout.silver, exact=exact, fmt=fmt, report=report)
-    gold_build(layer_scan(spark, layout.silver, fmt), layout.gold, table, fmt, report)
+    silver_build(spark, layout.bronze, layout.silver, fmt=fmt, report=report)
+    silver = layer_scan(spark, layout.silver, fmt)
+    gold_build(silver, layout.gold, table, fmt, report)
+    report.paths.update(publish_kpis(silver, root, fmt=fmt))
     return report
 
 
@@ -221,7 +214,6 @@ def refresh_from_bronze(
     spark: SparkSession,
     bronze_path: str,
     root: str,
-    exact: bool = True,
     table: str = DASHBOARD_TABLE,
     fmt: str = DEFAULT_FORMAT,
 ) -> RunReport:
@@ -231,7 +223,7 @@ def refresh_from_bronze(
     drop counts once; medians and the mode are taken over all of silver.
     """
     layout = Layout(root)
-    report = silver_build(spark, bronze_path, layout.silver, exact=exact, fmt=fmt)
+    report = silver_build(spark, bronze_path, layout.silver, fmt=fmt)
     gold_build(layer_scan(spark, layout.silver, fmt), layout.gold, table, fmt, report)
     return report
 
