@@ -142,3 +142,10 @@ def test_operators_accept_empty_tables(spark):
         licenses.scan_licenses(none), decontamination.find_leaks(none, items), language.identify(none, language.train(none)), perplexity.judge_quality(none, none),
     ]
     assert [x.count() for x in results] == [0] * len(results)
+
+
+def test_near_duplicates_of_rows_that_repeat(spark):
+    base = " ".join(f"w{i}" for i in range(100))
+    rows = [(3, base)] * 4 + [(5, base + " more")] * 3 + [(7, base + " end")] + [(9, "another text")] * 2
+    got = near_duplicates.near_duplicates(frame(spark, rows)).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(got) == [(3, 96, 3)] * 4 + [(5, 97, 3)] * 3 + [(7, 97, 3)] + [(9, 1, 9)] * 2

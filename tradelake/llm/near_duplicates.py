@@ -33,6 +33,7 @@ from tradelake.session import stage
 
 CELLS = 1 << 20
 BINS = 64
+SET_BYTES = 6
 SETS = "doc long, node long, size int, band long, prefix array<long>, bins binary"
 
 
@@ -92,11 +93,15 @@ def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
     return texts.mapInArrow(describe, SETS)
 
 
-def _both(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
-    """Give both sides of ``pairs`` (a, b) the columns of their node, with _a and _b appended."""
-    for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
-    return pairs
+def _packed(found: np.ndarray) -> bytes:
+    """The low SET_BYTES bytes of every fingerprint: enough to compare two sets."""
+    return found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SET_BYTES].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // SET_BYTES, 8), np.uint8)
+    wide[:, :SET_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, SET_BYTES)
+    return wide.view("<u8").ravel()
 
 
 def _possible(size_a: Column, size_b: Column, most: Column, percent: int) -> Column:
@@ -111,13 +116,13 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, perc
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, BINS) for c in ("bins_a", "bins_b"))
             most, total = np.minimum(left, right).sum(1, dtype=np.int64), left.sum(1, dtype=np.int64) + right.sum(1, dtype=np.int64)
-            yield batch.select(["a", "b"]).filter(pa.array(most * (100 + percent) >= total * percent))
+            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(most * (100 + percent) >= total * percent))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
             batch = batch.filter(pa.array(is_member(wanted.value, batch.column("doc").to_numpy())))
-            rows = [(row, found.tobytes()) for row, found in gram_sets(batch.column("text"), n, powers)]
+            rows = [(row, _packed(found)) for row, found in gram_sets(batch.column("text"), n, powers)]
             found = batch.column("doc").take(pa.array([row for row, _ in rows], pa.int64()))
             yield pa.RecordBatch.from_arrays([found, pa.array([x for _, x in rows], pa.binary())], ["doc", "set"])
 
@@ -125,17 +130,22 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, perc
         for batch in batches:
             keep = []
             for left, right in zip(batch.column("set_a"), batch.column("set_b")):
-                left, right = np.frombuffer(left.as_py(), np.uint64), np.frombuffer(right.as_py(), np.uint64)
+                left, right = _unpacked(left.as_py()), _unpacked(right.as_py())
                 common = len(np.intersect1d(left, right, assume_unique=True))
                 keep.append(100 * common >= percent * (len(left) + len(right) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = stage(_both(pairs, nodes, "bins").mapInArrow(by_bins, "a long, b long"), "near-pairs")
-    needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc"), "node"), "near-needed")
-    # Texts stay where they are read; only the sets that may be needed are moved.
-    wanted = texts.sparkSession.sparkContext.broadcast(members(needed, "doc"))
-    sets = texts.select("doc", "text").mapInArrow(read_sets, "doc long, set binary").join(needed, "doc").dropDuplicates(["doc"]).select("node", "set")
-    return stage(_both(pairs, stage(sets, "near-sets"), "set").select("a", "b", "set_a", "set_b").mapInArrow(by_sets, "a long, b long"), "near-links")
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("doc").alias(f"doc_{side}"), F.col("bins").alias(f"bins_{side}")), side)
+    pairs = stage(pairs.mapInArrow(by_bins, "a long, b long, doc_a long, doc_b long"), "near-pairs")
+    # Texts stay where they are read; only the sets that may be needed are stored and moved.
+    wanted = texts.sparkSession.sparkContext.broadcast(members(pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")), "doc"))
+    sets = stage(texts.select("doc", "text").mapInArrow(read_sets, "doc long, set binary"), "near-sets")
+    if not sets.groupBy("doc").count().where("count > 1").isEmpty():
+        sets = stage(sets.dropDuplicates(["doc"]), "near-sets")
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("doc").alias(f"doc_{side}"), F.col("set").alias(f"set_{side}")), f"doc_{side}")
+    return stage(pairs.select("a", "b", "set_a", "set_b").mapInArrow(by_sets, "a long, b long"), "near-links")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
