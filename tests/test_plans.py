@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.tiny import TINY_ROWS, tiny
-from tradelake.operators import clean, gold
+from tradelake.operators import audit, clean, gold
 from tradelake.plans import medallion
 from tradelake.schema import RAW_COLUMNS
 from tradelake.sources.drops import dated_batch_scan, expected_drop_path
@@ -100,3 +100,19 @@ def test_daily_run_publishes_gold(spark, scratch):
     silver = layer_scan(spark, f"{scratch}/lake/silver")
     for name, frame in gold.kpi_frames(silver, 10, gold.kpi_aggregate(silver)).items():
         assert rows_of(layer_scan(spark, f"{scratch}/lake/gold_kpi/{name}")) == rows_of(frame)
+
+
+def test_stored_differences_show_changed_lost_and_doubled_rows(spark):
+    schema = "k string, v double, ingestion_timestamp long"
+    first = spark.createDataFrame([("a", 1.0, 1), ("a", 1.0, 1), ("b", float("nan"), 1), (None, None, 1)], schema)
+    same = spark.createDataFrame([(None, None, 2), ("a", 1.0, 2), ("b", float("nan"), 2), ("a", 1.0, 3)], schema)
+    other = spark.createDataFrame([("a", 1.0, 2), ("b", 2.0, 2), (None, None, 2), (None, None, 2), (None, None, 2)], schema)
+    assert tuple(audit.stored_differences(first, same).first()) == (4, 4, 0, 0, True)
+    assert tuple(audit.stored_differences(first, other).first()) == (4, 5, 2, 3, False)
+    assert tuple(audit.stored_differences(first.limit(0), first.limit(0)).first()) == (0, 0, 0, 0, True)
+
+
+def test_group_keys_are_those_of_silver(spark):
+    raw = tiny(spark)
+    keys = ["country", "year", "product_category"]
+    assert rows_of(clean.clean_group_keys(raw)) == rows_of(clean.clean_silver(raw).select(*keys))

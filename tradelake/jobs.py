@@ -175,8 +175,7 @@ def country_spelling_variants_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def category_spelling_variants_job(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder)
-    return audit.category_spelling_variants(raw, clean.mode_value(clean.drop_duplicates(raw)))
+    return audit.category_spelling_variants(_raw(spark, folder))
 
 
 # Gold and KPIs -----------------------------------------------------------------------
@@ -228,10 +227,11 @@ def layer_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_count_by_layer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts at each layer boundary; counting needs silver's group keys only."""
     raw = _raw(spark, folder)
-    silver = clean.clean_silver(raw)
+    silver = clean.clean_group_keys(raw)
     bronze = files.add_lineage(raw, source_file="exports_raw.csv")
-    return audit.row_count_by_layer(raw, bronze, silver, gold.gold_summary(silver))
+    return audit.row_count_by_layer(raw, bronze, silver, silver.distinct())
 
 
 # Dashboard ---------------------------------------------------------------------------
@@ -242,7 +242,7 @@ def value_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def groups_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.groups_by_year(_gold(spark, folder))
+    return dashboard.groups_by_year(clean.clean_group_keys(_raw(spark, folder)).distinct())
 
 
 def value_by_category_country_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +254,9 @@ def value_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_facet_job(spark: SparkSession, folder: str, predicate: str | None = None) -> DataFrame:
-    return dashboard.country_facet(_gold(spark, folder), predicate)
+    """Every country with its number of groups; only a predicate may need their measures."""
+    groups = _gold(spark, folder) if predicate else clean.clean_group_keys(_raw(spark, folder)).distinct()
+    return dashboard.country_facet(groups, predicate)
 
 
 def format_usd_job(spark: SparkSession, folder: str) -> DataFrame:

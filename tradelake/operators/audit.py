@@ -11,6 +11,7 @@ from tradelake.operators.clean import drop_duplicates
 from tradelake.operators.dashboard import value_by_category_country, value_by_country, value_by_year
 from tradelake.operators.quality import COPIES, duplicate_count
 from tradelake.schema import PLACEHOLDER
+from tradelake.session import stage
 
 _TOLERANCE = 1e-9
 
@@ -92,6 +93,20 @@ def row_count_by_layer(raw: DataFrame, bronze: DataFrame, silver: DataFrame, gol
     return out
 
 
+def stored_differences(first: DataFrame, second: DataFrame, ignore=("ingestion_timestamp",)) -> DataFrame:
+    """One row that compares two states of a table row for row, repeats counted.
+
+    Both states are grouped together by all columns except ``ignore``, so null
+    equals null, NaN equals NaN, and neither row order nor files matter.
+    """
+    columns = [c for c in second.columns if c not in ignore]
+    sides = [df.select(*columns, F.lit(a).alias("_first"), F.lit(b).alias("_second")) for df, a, b in ((first, 1, 0), (second, 0, 1))]
+    counts = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("_first").alias("a"), F.sum("_second").alias("b"))
+    sums = {"rows_first": F.col("a"), "rows_second": F.col("b"), "rows_lost": F.greatest(F.col("a") - F.col("b"), F.lit(0)), "rows_added": F.greatest(F.col("b") - F.col("a"), F.lit(0))}
+    total = counts.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("long").alias(name) for name, x in sums.items()])
+    return total.withColumn("unchanged", F.expr("rows_lost = 0 and rows_added = 0"))
+
+
 def country_spelling_variants(raw: DataFrame, col: str = "country") -> DataFrame:
     """Each raw country text (null included), the cleaned country it becomes, and its row count.
 
@@ -106,17 +121,16 @@ def country_spelling_variants(raw: DataFrame, col: str = "country") -> DataFrame
     )
 
 
-def category_spelling_variants(raw: DataFrame, mode: str, col: str = "product_category") -> DataFrame:
+def category_spelling_variants(raw: DataFrame, col: str = "product_category") -> DataFrame:
     """Each raw category text (null included), what silver makes of it, and its row count.
 
-    ``mode`` is the fill value of a null category (the mode of the kept rows).
+    A null category becomes the mode of the kept rows, which is the text with
+    the highest of these counts (ties: the smallest text).
     """
-    kept = drop_duplicates(raw)
-    return (
-        kept.groupBy(F.col(col).alias("raw_category"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("raw_category", trim_spaces(F.coalesce(F.col("raw_category"), F.lit(mode))).alias("clean_category"), "rows")
-    )
+    counts = stage(drop_duplicates(raw).groupBy(F.col(col).alias("raw_category")).agg(F.count(F.lit(1)).alias("rows")), "spellings")
+    top = counts.where("raw_category is not null").orderBy(F.desc("rows"), F.asc("raw_category")).first()
+    mode = top["raw_category"] if top else PLACEHOLDER
+    return counts.select("raw_category", trim_spaces(F.coalesce(F.col("raw_category"), F.lit(mode))).alias("clean_category"), "rows")
 
 
 def preview(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:

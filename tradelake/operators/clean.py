@@ -223,6 +223,15 @@ def clean_silver(raw: DataFrame, compare: Sequence[str] = RAW_COLUMNS) -> DataFr
     return apply_fills(repaired, fill_statistics(repaired))
 
 
+def clean_group_keys(raw: DataFrame, keys: Sequence[str] = ("country", "year", "product_category")) -> DataFrame:
+    """The group keys of every silver row, for results that need no measures.
+
+    Medians never change a key, so none are computed, and only the keys are stored.
+    """
+    kept = stage(drop_duplicates(raw).select(*keys), "silver-keys")
+    return trim_text(title_case(impute_mode(kept)))
+
+
 def imputed_cell_counts(repaired: DataFrame) -> DataFrame:
     """How many cells each fill rule supplies, per column.
 

@@ -12,10 +12,12 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.operators.audit import stored_differences
 from tradelake.operators.clean import clean_from_copies
 from tradelake.operators.gold import gold_summary, kpi_aggregate, kpi_frames, kpi_union
 from tradelake.operators.quality import copy_counts, copy_measures, quality_metric_names
@@ -177,6 +179,33 @@ def medallion_run(
     return report
 
 
+def rerun_differences(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    source_file: str | None = None,
+    table: str = DASHBOARD_TABLE,
+    fmt: str = DEFAULT_FORMAT,
+) -> DataFrame:
+    """Run the same raw file twice into the same places and compare what each run stored.
+
+    One row per output (bronze, silver, gold, published); a rerun is safe when
+    all are unchanged.  The outputs of the first run are copied aside, because
+    the second run replaces them.
+    """
+    layout = Layout(root)
+
+    def outputs() -> dict[str, DataFrame]:
+        layers = {name: layer_scan(spark, getattr(layout, name), fmt) for name in ("bronze", "silver", "gold")}
+        return {**layers, "published": published(spark, table)}
+
+    medallion_run(spark, source, root, source_file, table, fmt)
+    first = {name: stage(df, f"first-{name}") for name, df in outputs().items()}
+    medallion_run(spark, source, root, source_file, table, fmt)
+    rows = [stored_differences(first[name], df).select(F.lit(name).alias("output_name"), "*") for name, df in outputs().items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def load_dated_drop(
     spark: SparkSession,
     landing: str,
