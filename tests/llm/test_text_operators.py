@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradelake.llm import decontamination, language, licenses, mixture, near_duplicates, ngram_scores, perplexity, repeats
 
@@ -134,6 +135,23 @@ def test_probabilities_add_up_and_noise_is_less_likely(spark):
     assert sum(verdict[i] for i, _ in good) >= 58 and not verdict[100] and not verdict[9000]
 
 
+def test_thresholds_tell_unseen_bad_texts_from_good_ones(spark):
+    r, rows, kinds = random.Random(6), [], {}
+    # Made-up texts: prose, prose with marks after every word, and one word repeated; a few trusted ones are marked too.
+    for i in range(360):
+        kinds[i] = ("good", "good", "marked", "repeated")[i % 4]
+        words = [r.choice(["the", "cat", "sat", "on", "mat", "under", "trees"]) for _ in range(80)]
+        text = {"good": " ".join(words), "marked": "#% ".join(words), "repeated": "the " * 80}[kinds[i]]
+        rows.append((i, "#% ".join(words) if i in (0, 4, 8) else text, "en", None, None))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labelled = docs.where("doc_id < 240")
+    good = F.col("doc_id") % 4 < 2
+    got = perplexity.judge_quality(docs, labelled.where(good), labelled.where(~good)).where("doc_id >= 240").collect()
+    assert len(got) == 120
+    kept = Counter(kinds[x.doc_id] for x in got if x.keep)
+    assert kept["good"] >= 54 and kept["marked"] == kept["repeated"] == 0
+
+
 def test_operators_accept_empty_tables(spark):
     none = frame(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")

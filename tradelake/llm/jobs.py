@@ -87,5 +87,5 @@ def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled good, and whether to keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    good = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0")
-    return perplexity.judge_quality(docs, good)
+    labels = read_table(spark, folder, "labels")
+    return perplexity.judge_quality(docs, labels.where("quality = 1 and toxic = 0"), labels.where("quality = 0 or toxic = 1"))
