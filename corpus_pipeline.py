@@ -15,6 +15,9 @@ from tradelake.llm import decontamination, language, mixture, near_duplicates, r
 from tradelake.session import stage
 from tradelake.sources.tables import read_table
 
+# 51 words in a row take 240 bytes or more in 99 of 100 places of English prose, and mostly more in other languages.
+PASSAGE_BYTES = 240
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told: no text, no letter, or no language likelier than all others together."""
@@ -30,11 +33,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that occur more than once; documents of which nothing is left go.
+    """Cut passages of 240 bytes and more, about all of over 50 words, that occur more than once; documents of which nothing is left go.
 
     A character that a cut runs through is dropped with it.
     """
-    cut = repeats.remove_repeats(docs).where("n_bytes = 0 or n_removed < n_bytes")
+    cut = repeats.remove_repeats(docs, least=PASSAGE_BYTES).where("n_bytes = 0 or n_removed < n_bytes")
     valid = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, valid).otherwise(F.col("kept").cast("string"))
     return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tradelake.llm import decontamination, language, licenses, mixture, near_duplicates, ngram_scores, perplexity, repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -50,6 +51,14 @@ def test_repeated_strings_are_removed_byte_by_byte(spark):
     assert Counter((x.doc_id, x.n_bytes, x.n_removed, x.n_spans, hashlib.sha256(x.kept).hexdigest()) for x in got) == Counter(want)
 
 
+def test_pipeline_cuts_repeated_passages_of_51_words(spark):
+    r = random.Random(8)
+    passage, *own = (" ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(n)) for n in (51, 90, 90))
+    rows = [(i, f"{text} {passage} {i}") for i, text in enumerate(own)]
+    got = corpus_pipeline.cut_repeated_passages(spark, frame(spark, rows), "").collect()
+    assert sorted((x.doc_id, x.text) for x in got) == [(i, f"{text}{i}") for i, text in enumerate(own)]
+
+
 def test_near_duplicate_classes_are_those_of_all_links(spark):
     rows = shuffled_texts(4, 150) + [x for x in ODD if x[0] is not None] + [(9010, "A b"), (9011, "a  B")]
     sets = {}
