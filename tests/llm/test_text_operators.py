@@ -161,6 +161,13 @@ def test_thresholds_tell_unseen_bad_texts_from_good_ones(spark):
     assert kept["good"] >= 54 and kept["marked"] == kept["repeated"] == 0
 
 
+def test_thresholds_use_trusted_texts_outside_the_sample(spark):
+    rows = [(i, f"the cat sat on the mat {i} " * 5, "en" if i % 10 else f"l{i}", None, None) for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = perplexity.judge_quality(docs, docs, most_trusted=3).where("lang <> 'en'").collect()
+    assert len(got) == 6 and all(x.lower_threshold == x.threshold == x.perplexity for x in got)
+
+
 def test_operators_accept_empty_tables(spark):
     none = frame(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
