@@ -6,11 +6,12 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tradelake.llm import decontamination, language, licenses, mixture, near_duplicates, ngram_scores, perplexity, repeats
+from tradelake.llm import decontamination, language, licenses, mixture, near_duplicates, ngram_scores, perplexity, repeats, word_pairs
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = [(9000, None), (9001, ""), (9002, " \n\t"), (9003, "zz"), (9004, "é" * 700), (None, "no id")]
@@ -144,6 +145,43 @@ def test_probabilities_add_up_and_noise_is_less_likely(spark):
     assert sum(verdict[i] for i, _ in good) >= 58 and not verdict[100] and not verdict[9000]
 
 
+@pytest.mark.parametrize("most_shared", [0, 40, 1 << 20])
+def test_word_perplexity_is_that_of_the_other_half(spark, most_shared):
+    rows = shuffled_texts(7, 120) + [(9001, ""), (9003, "zz a")]
+    model = word_pairs.train(frame(spark, rows[:80]))
+    got = {x.doc_id: x.word_perplexity for x in word_pairs.add_word_perplexity(frame(spark, rows), model, most_shared=most_shared).collect()}
+
+    def half(text):
+        return int(next(word_pairs._pairs(pa.array([text]), False))[3][0]) & 1
+
+    def places(text):
+        words = ["<", *text.split(), ">"]
+        return list(zip(words, words[1:]))
+
+    def discounts(counts):
+        n1, n2, n3, n4 = (max(sum(n == k for n in counts.values()), 1) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        steps = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+        steps = [min(max(x, 0.05), most) for x, most in zip(steps, (0.95, 1.9, 2.85))]
+        return {k: steps[min(n, 3) - 1] for k, n in counts.items()}
+
+    pairs = Counter((half(t), *p) for _, t in rows[:80] for p in places(t))
+    follows = Counter((h, b) for h, _, b in pairs)
+    less, less_follows = discounts(pairs), discounts(follows)
+    for i, text in rows:
+        h, total = 1 - half(text), 0.0
+        own = {b: n for (k, b), n in follows.items() if k == h}
+        all_follows = sum(own.values())
+        unknown = sum(x for (k, _), x in less_follows.items() if k == h) / all_follows / (len(own) + 1)
+        for a, b in places(text):
+            chance = unknown + (own[b] - less_follows[h, b]) / all_follows if b in own else unknown
+            after = {k: n for k, n in pairs.items() if k[:2] == (h, a)}
+            if after:
+                chance = (pairs[h, a, b] - less.get((h, a, b), 0) + sum(less[k] for k in after) * chance) / sum(after.values())
+            total -= math.log(chance)
+        assert got[i] == (pytest.approx(math.exp(total / len(places(text)))) if text.split() else None), text
+
+
 def test_thresholds_tell_unseen_bad_texts_from_good_ones(spark):
     r, rows, kinds = random.Random(6), [], {}
     # Made-up texts: prose, prose with marks after every word, and one word repeated; a few trusted ones are marked too.

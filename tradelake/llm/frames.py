@@ -53,25 +53,25 @@ def merged_counts(parts: DataFrame, depth: int = 3) -> dict[str | None, np.ndarr
 MEMBER_BITS = 1 << 23
 
 
-def members(keys: DataFrame, column: str) -> np.ndarray:
-    """A table of MEMBER_BITS bits that marks the values of a long column.
+def members(keys: DataFrame, column: str, size: int = MEMBER_BITS) -> np.ndarray:
+    """A table of ``size`` bits that marks the values of a long column.
 
     ``is_member`` is true for every marked value and, the fuller the table, for
     some others, so it only ever serves to leave out rows before a join.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(MEMBER_BITS, bool)
+        bits = np.zeros(size, bool)
         for batch in batches:
-            bits[batch.column(0).to_numpy() % MEMBER_BITS] = True
+            bits[batch.column(0).to_numpy() % size] = True
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()], pa.binary())], ["bits"])
 
     rows = keys.select(column).mapInArrow(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row["bits"], np.uint8))
-    return rows.treeAggregate(np.zeros(MEMBER_BITS // 8, np.uint8), np.bitwise_or, np.bitwise_or, 3)
+    return rows.treeAggregate(np.zeros(size // 8, np.uint8), np.bitwise_or, np.bitwise_or, 3)
 
 
 def is_member(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    place = values % MEMBER_BITS
+    place = values % (8 * len(bits))
     return (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
 
 
