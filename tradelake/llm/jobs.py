@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,16 @@ from tradelake.llm import (
     decontamination,
     language,
     licenses,
+    manifest,
     mixture,
     near_duplicates,
     nearest,
     ngram_scores,
     perplexity,
     repeats,
+    secrets,
     warc,
+    whitening,
 )
 from tradelake.session import run_folder
 from tradelake.sources.tables import read_table
@@ -89,3 +94,24 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     labels = read_table(spark, folder, "labels")
     return perplexity.judge_quality(docs, labels.where("quality = 1 and toxic = 0"), labels.where("quality = 0 or toxic = 1"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document, with the number that only one or two sources hold."""
+    return secrets.scan_secrets(read_table(spark, folder, "documents").select("doc_id", "source", "text")).drop("source", "findings")
+
+
+def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
+    """One digest for all documents, and which of them are proven by it after every fifth was lower-cased."""
+    docs = read_table(spark, folder, "documents")
+    fifth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = manifest.digest(*columns, F.col("text"))
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(fifth, manifest.digest(*columns, lowered)).alias("claim"))
+    return manifest.prove(rows.withColumn("claim", F.coalesce("claim", "leaf")), "source", ["doc_id"]).drop("source")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading components of every embedding, uncorrelated and with variance 1."""
+    return whitening.whiten(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
