@@ -1,8 +1,8 @@
 """Find secrets in text and tell live-looking ones from widely copied examples.
 
 Three patterns find assignments of passwords and tokens, access keys and long
-hexadecimal numbers.  Long strings that mix upper case, lower case and digits
-are candidates as well, but most of them are identifiers or examples.  What
+hexadecimal numbers.  Long strings that mix upper case with several digits are
+candidates as well, but most of them are identifiers or examples.  What
 tells is who holds a value: an example from a manual stands in the repositories
 of many owners, a live credential in those of one.  So the hashes of all
 candidate values are counted over the whole corpus by distinct repositories and
@@ -25,7 +25,7 @@ PATTERNS = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"(AKIA[A-Z0-9]{14,})",
     "hex": r"([0-9a-f]{16,})",
-    "mixed": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])([A-Za-z0-9+/_-]+)",
+    "mixed": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?=[a-z0-9+/_-]*[A-Z])(?=(?:[A-Za-z+/_-]*[0-9]){3})([A-Za-z0-9+/_-]+)",
 }
 KINDS = list(PATTERNS)
 MIXED = KINDS.index("mixed")
