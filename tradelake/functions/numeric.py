@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
@@ -40,20 +40,25 @@ def nan_to_null(col: Column | str, dtype=None) -> Column:
     return c
 
 
-def decimal_sum(col: Column | str, scale: int | None = DEFAULT_SCALE) -> Column:
+def decimal_sum(col: Column | str, scale: int | None = DEFAULT_SCALE, over: WindowSpec | None = None) -> Column:
     """Sum as an exact decimal at ``scale`` places, returned as a double.
 
     Where a group holds a value that this form would change (more decimals, too
     large, NaN or infinite), it gets the floating-point sum instead.  With
-    ``scale=None`` it is always the plain floating-point sum.
+    ``scale=None`` it is always the plain floating-point sum.  With ``over`` it is
+    the sum of a window instead of a group.
     """
     c = _col(col)
+
+    def total(aggregate: Column) -> Column:
+        return aggregate if over is None else aggregate.over(over)
+
     if scale is None:
-        return F.sum(c)
+        return total(F.sum(c))
     decimal = c.try_cast(DecimalType(38, scale))
     close = F.abs(decimal.cast(DoubleType()) - c) <= F.abs(c) * ROUNDING
     changed = c.isNotNull() & ~F.coalesce(close, F.lit(False))
-    return F.when(F.count_if(changed) > 0, F.sum(c)).otherwise(F.try_sum(decimal).cast(DoubleType()))
+    return F.when(total(F.count_if(changed)) > 0, total(F.sum(c))).otherwise(total(F.try_sum(decimal)).cast(DoubleType()))
 
 
 def decimal_mean(col: Column | str, scale: int | None = DEFAULT_SCALE) -> Column:

@@ -356,3 +356,8 @@ def export_growth_check_job(spark: SparkSession, folder: str) -> DataFrame:
 def comparative_advantage_job(spark: SparkSession, folder: str) -> DataFrame:
     """Revealed comparative advantage of every country and category."""
     return gold.comparative_advantage(_gold(spark, folder))
+
+
+def country_total_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How few records carry each country's total."""
+    return gold.total_concentration(_silver(spark, folder))

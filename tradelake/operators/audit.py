@@ -93,17 +93,36 @@ def row_count_by_layer(raw: DataFrame, bronze: DataFrame, silver: DataFrame, gol
     return out
 
 
-def stored_differences(first: DataFrame, second: DataFrame, ignore=("ingestion_timestamp",)) -> DataFrame:
+def stored_differences(first: DataFrame, second: DataFrame, ignore=("ingestion_timestamp",), close=("total_export_value", "avg_growth_rate")) -> DataFrame:
     """One row that compares two states of a table row for row, repeats counted.
 
     Both states are grouped together by all columns except ``ignore``, so null
-    equals null, NaN equals NaN, and neither row order nor files matter.
+    equals null, NaN equals NaN, and neither row order nor files matter.  Sums
+    and means may depend on the order of addition, so rows that agree in all
+    but the columns ``close``, and there within a relative 1e-9, are equal if
+    either state has one of them.
     """
-    columns = [c for c in second.columns if c not in ignore]
-    sides = [df.select(*columns, F.lit(a).alias("_first"), F.lit(b).alias("_second")) for df, a, b in ((first, 1, 0), (second, 0, 1))]
-    counts = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("_first").alias("a"), F.sum("_second").alias("b"))
-    sums = {"rows_first": F.col("a"), "rows_second": F.col("b"), "rows_lost": F.greatest(F.col("a") - F.col("b"), F.lit(0)), "rows_added": F.greatest(F.col("b") - F.col("a"), F.lit(0))}
-    total = counts.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("long").alias(name) for name, x in sums.items()])
+    close = [c for c in second.columns if c in close]
+    keys = [c for c in second.columns if c not in ignore and c not in close]
+    values = F.struct(F.lit(0).alias("_"), *close)  # a struct must have a field
+    sides = [df.select(*keys, values.alias("values"), F.lit(a).alias("_first"), F.lit(b).alias("_second")) for df, a, b in ((first, 1, 0), (second, 0, 1))]
+    counts = sides[0].unionByName(sides[1]).groupBy(*keys, "values").agg(F.sum("_first").alias("a"), F.sum("_second").alias("b"))
+    if close:
+        ones = [F.max(F.when(F.col(n) > 0, F.col("values"))).alias(f"values_{n}") for n in ("a", "b")]
+        kinds = counts.groupBy(*keys).agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum(F.greatest("a", "b") - F.least("a", "b")).alias("apart"), *ones)
+        same = F.col("a") == F.lit(1)
+        for c in close:
+            left, right = F.col(f"values_a.{c}"), F.col(f"values_b.{c}")
+            same &= left.eqNullSafe(right) | F.coalesce(F.abs(left - right) <= _TOLERANCE * F.greatest(F.abs(left), F.abs(right)), F.lit(False))
+        # Rows that stand apart are lost or added, unless one of each side is nearly the same.
+        more = F.col("a") - F.col("b")
+        apart = F.when(same & (F.col("b") == 1), 0).otherwise(F.col("apart"))
+        lost, added = (apart + more) / 2, (apart - more) / 2
+        counts = kinds.select("a", "b", lost.alias("lost"), added.alias("added"))
+    else:
+        counts = counts.select("a", "b", F.greatest(F.col("a") - F.col("b"), F.lit(0)).alias("lost"), F.greatest(F.col("b") - F.col("a"), F.lit(0)).alias("added"))
+    names = {"a": "rows_first", "b": "rows_second", "lost": "rows_lost", "added": "rows_added"}
+    total = counts.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("long").alias(name) for x, name in names.items()])
     return total.withColumn("unchanged", F.expr("rows_lost = 0 and rows_added = 0"))
 
 

@@ -31,8 +31,8 @@ from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, Struc
 from tradelake.functions.numeric import parse_number
 from tradelake.functions.text import title_case as title_case_expr
 from tradelake.functions.text import trim_spaces
-from tradelake.operators.median import lower_medians
-from tradelake.schema import MEDIAN_COLUMNS, PLACEHOLDER, RAW_COLUMNS
+from tradelake.operators.median import group_medians, lower_medians
+from tradelake.schema import BATCH_DATE, MEDIAN_COLUMNS, PLACEHOLDER, RAW_COLUMNS
 from tradelake.session import stage
 
 
@@ -148,10 +148,10 @@ def trim_text(df: DataFrame, col: str = "product_category") -> DataFrame:
 
 @dataclass(frozen=True)
 class FillStatistics:
-    """The values silver fills gaps with."""
+    """The values silver fills gaps with: constants, or columns where they differ by row."""
 
     medians: dict
-    category_mode: str
+    category_mode: str | Column
 
     def as_row(self) -> dict:
         return {
@@ -223,6 +223,22 @@ def clean_silver(raw: DataFrame, compare: Sequence[str] = RAW_COLUMNS) -> DataFr
     return apply_fills(repaired, fill_statistics(repaired))
 
 
+def clean_by_batch(raw: DataFrame, by: str = BATCH_DATE) -> DataFrame:
+    """Raw rows of many batches to silver rows, each batch cleaned on its own.
+
+    Duplicates, medians and the category mode are found within one batch only.
+    The statistics of all batches come from the same few passes and are joined
+    to the rows; a batch without any value to take a median from keeps nulls.
+    ``by`` must not be null.
+    """
+    repaired = stage(repair(raw), "batches-repaired")
+    medians = group_medians(repaired, by, MEDIAN_COLUMNS).withColumnsRenamed({c: f"_{c}" for c in MEDIAN_COLUMNS})
+    counts = repaired.where("product_category is not null").groupBy(by, "product_category").agg(F.count(F.lit(1)).alias("n"))
+    modes = counts.groupBy(by).agg(F.min(F.struct(-F.col("n"), "product_category"))["product_category"].alias("_mode"))
+    stats = FillStatistics({c: F.col(f"_{c}") for c in MEDIAN_COLUMNS}, F.coalesce("_mode", F.lit(PLACEHOLDER)))
+    return apply_fills(repaired.join(medians, by, "left").join(modes, by, "left"), stats).select(*raw.columns)
+
+
 def clean_group_keys(raw: DataFrame, keys: Sequence[str] = ("country", "year", "product_category")) -> DataFrame:
     """The group keys of every silver row, for results that need no measures.
 

@@ -13,10 +13,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType
+from pyspark.sql.types import IntegerType
 
 from tradelake.functions.numeric import DEFAULT_SCALE, decimal_mean, decimal_sum
+from tradelake.operators.median import half_way
 from tradelake.schema import GOLD_KEYS
+from tradelake.session import stage
 
 
 def measures(scale: int | None = DEFAULT_SCALE) -> list[Column]:
@@ -166,11 +168,7 @@ def region_share_by_year(silver: DataFrame, scale: int | None = DEFAULT_SCALE) -
         decimal_sum("export_value_usd", scale).alias("total_export_value"),
         F.count(F.lit(1)).alias("transaction_count"),
     )
-    # The year total is summed exactly from the regional totals (two decimals).
-    money = F.col("total_export_value")
-    if scale is not None:
-        money = money.try_cast(DecimalType(38, scale))
-    year_total = F.sum(money).over(Window.partitionBy("year")).cast("double")
+    year_total = decimal_sum("total_export_value", scale, Window.partitionBy("year"))
     return per_region.withColumn(
         "share_of_year", F.when(year_total != 0, F.col("total_export_value") / year_total)
     ).select("year", "region", "total_export_value", "share_of_year", "transaction_count")
@@ -208,12 +206,9 @@ def comparative_advantage(gold: DataFrame, scale: int | None = DEFAULT_SCALE) ->
     per country and category.
     """
     pairs = gold.groupBy("country", "product_category").agg(decimal_sum("total_export_value", scale).alias("total_export_value"))
-    money = F.col("total_export_value")
-    if scale is not None:
-        money = money.try_cast(DecimalType(38, scale))
 
     def total(*keys: str) -> Column:
-        return F.sum(money).over(Window.partitionBy(*keys)).cast("double")
+        return decimal_sum("total_export_value", scale, Window.partitionBy(*keys))
 
     def ratio(part: Column, whole: Column) -> Column:
         return F.when(whole != 0, part / whole)
@@ -222,3 +217,23 @@ def comparative_advantage(gold: DataFrame, scale: int | None = DEFAULT_SCALE) ->
         {"country_share": ratio(F.col("total_export_value"), total("country")), "world_share": ratio(total("product_category"), total())}
     )
     return shares.withColumn("advantage", ratio(F.col("country_share"), F.col("world_share")))
+
+
+def total_concentration(silver: DataFrame, key: str = "country") -> DataFrame:
+    """How few records carry each country's total export value.
+
+    ``largest_value`` is the country's largest value; ``records_for_half`` is the
+    smallest number of its records, taken from the largest value down, that
+    together reach half of the total (a sum within 1e-9 of half has reached it).
+    Both and the total are null where no record has a value.
+    """
+    value = F.col("export_value_usd")
+    totals = silver.groupBy(key).agg(
+        decimal_sum(value).alias("total_export_value"), F.count(F.lit(1)).alias("transaction_count"), F.max(value).alias("largest_value")
+    )
+    values = stage(silver.select(key, value.alias("value")).where("value is not null"), "values")
+    half = half_way(values, [key], from_top=True)
+    # Records with the value at which half is reached count one by one.
+    needed = F.ceil(F.try_divide(F.col("goal") - F.col("reached"), F.col("value")))
+    needed = F.least(F.greatest(F.coalesce(needed, F.lit(1)), F.lit(1)), F.col("copies"))
+    return totals.join(half.select(key, (F.col("rows_before") + needed).alias("records_for_half")), key, "left")

@@ -6,6 +6,8 @@ values are counted in buckets that keep their order, the bucket that holds the
 middle rank is split into finer ones, and so on until it holds one distinct
 value.  Each pass is one grouped count for all columns, which combines map-side,
 so the number of rows it moves depends on the buckets and not on the input.
+
+``half_way`` searches many groups in the same passes, by rows or by value.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
+from tradelake.functions.numeric import decimal_sum
+from tradelake.session import stage
+
 STEPS = 64  # buckets of the first pass for each doubling of the value
 PARTS = 1 << 17  # buckets of every later pass
 LOWEST, HIGHEST = -1100, 1100  # binary logarithms beyond those of all finite doubles
@@ -39,7 +44,7 @@ def _by_magnitude(v: Column) -> Column:
     return F.when(v == 0, F.lit(0)).when(v > 0, size).when(v < 0, -size)
 
 
-def _by_distance(v: Column, lowest: float, highest: float) -> Column:
+def _by_distance(v: Column, lowest: float | Column, highest: float | Column) -> Column:
     """Equal parts of a range, whose two ends always fall into different ones; null outside."""
     part = F.floor((v - F.lit(lowest)) / F.lit(highest - lowest) * PARTS)
     return F.when((v >= F.lit(lowest)) & (v <= F.lit(highest)), part)
@@ -84,3 +89,63 @@ def median_frame(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     medians = lower_medians(df, cols)
     schema = StructType([StructField("column_name", StringType()), StructField("median", DoubleType())])
     return df.sparkSession.createDataFrame([(c, medians[c]) for c in cols], schema)
+
+
+NEARLY = 1 - 1e-9  # a sum this close to half has reached it
+
+
+def half_way(rows: DataFrame, by: Sequence[str], from_top: bool = False) -> DataFrame:
+    """The value of each group at which half of the group is reached.
+
+    ``rows`` has the columns ``by``, none of them null, and ``value``, neither
+    null nor NaN.  Rows are counted from the smallest value up, which gives the
+    lower median; ``from_top``, values are added from the largest down, none of
+    them negative.  Besides ``by`` and ``value`` the result has copies, the rows
+    with that value; rows_before, the rows before it; reached, what these make up
+    (their number or sum); and goal, the half that was sought.
+
+    Every pass counts buckets of all groups and keeps one bucket of each, so a
+    group that holds most rows is never sorted in one task.  ``rows`` is read a
+    few times; stage it first if it is costly to compute.
+    """
+    value = F.col("value")
+    group = Window.partitionBy(*by)
+    order = group.orderBy(F.desc("bucket") if from_top else F.asc("bucket"))
+    weight = F.col("total") if from_top else F.col("n")
+    carried = ("rows_before", "reached", "goal")
+    found: DataFrame | None = None
+    ranges: DataFrame | None = None
+    while True:
+        if ranges is None:
+            cells = rows.withColumns({"bucket": _by_magnitude(value), **{c: F.lit(0.0) for c in carried}})
+        else:
+            cells = rows.join(ranges, list(by)).withColumn("bucket", _by_distance(value, F.col("lowest"), F.col("highest")))
+        counts = cells.where("bucket is not null").groupBy(*by, "bucket").agg(
+            F.count(F.lit(1)).alias("n"),
+            decimal_sum(value).alias("total"),
+            F.min(value).alias("least"),
+            F.max(value).alias("most"),
+            *[F.max(c).alias(c) for c in carried],
+        )
+        goal = F.sum(weight).over(group) / 2 * (NEARLY if from_top else 1) if ranges is None else F.col("goal")
+        sums = counts.withColumns({"goal": goal, "running": F.col("reached") + F.sum(weight).over(order), "last": F.lead("n").over(order).isNull()})
+        sums = sums.withColumn("there", (F.col("running") >= F.col("goal")) | F.col("last"))
+        first = sums.withColumn("nth", F.count_if("there").over(order)).withColumn("rows_before", F.col("rows_before") + F.sum("n").over(order) - F.col("n"))
+        kept = first.where("there and nth = 1").select(
+            *by, F.col("least").alias("lowest"), F.col("most").alias("highest"), F.col("n").alias("copies"), "rows_before", (F.col("running") - weight).alias("reached"), "goal"
+        )
+        kept = stage(kept, "half-way")
+        done = kept.where("lowest = highest").withColumnRenamed("lowest", "value").drop("highest")
+        done = done.withColumn("rows_before", F.col("rows_before").cast("long"))
+        found = done if found is None else found.unionByName(done)
+        ranges = kept.where("lowest < highest").drop("copies")
+        if ranges.isEmpty():
+            return found
+
+
+def group_medians(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
+    """Exact lower medians of ``cols`` within each ``by``: one row per group, null where a column has no value."""
+    values = _values(df, cols)
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), values[c].alias("value")) for c in cols])
+    long = df.select(by, F.inline(cells)).where("value is not null")
+    return half_way(long, [by, "column_name"]).groupBy(by).pivot("column_name", list(cols)).agg(F.first("value"))

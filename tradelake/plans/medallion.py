@@ -17,25 +17,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.functions.numeric import decimal_sum
 from tradelake.operators.audit import stored_differences
 from tradelake.operators.clean import clean_from_copies
-from tradelake.operators.gold import gold_summary, kpi_aggregate, kpi_frames, kpi_union
+from tradelake.operators.gold import KPI_KEYS, gold_summary, kpi_aggregate, kpi_frames, kpi_union
 from tradelake.operators.quality import copy_counts, copy_measures, quality_metric_names
-from tradelake.schema import DASHBOARD_TABLE, RAW_COLUMNS, RAW_SCHEMA
-from tradelake.session import stage
+from tradelake.schema import BATCH_DATE, DASHBOARD_TABLE, LINEAGE_COLUMNS, RAW_SCHEMA
+from tradelake.session import stage, temporary_stages
 from tradelake.sources.drops import dated_batch_scan
 from tradelake.sources.files import (
     DEFAULT_FORMAT,
     add_lineage,
-    csv_scan,
     layer_overwrite,
     layer_scan,
     publish_table,
     table_scan,
 )
+from tradelake.sources.layouts import FILE, scan_by_header
 
 log = logging.getLogger("tradelake")
 
+
 def _rows():
     return F.count(F.lit(1)).alias("rows")
 
@@ -95,15 +97,19 @@ def bronze_ingest(
     schema=RAW_SCHEMA,
     fmt: str = DEFAULT_FORMAT,
     report: RunReport | None = None,
+    glob: str = "*",
 ) -> RunReport:
     """Load a raw CSV into the bronze layer, replacing it, with lineage columns.
 
-    The raw columns are read by position with ``schema`` (no inference pass).
+    Fields are read by the header of their own file: columns may stand in any
+    order, and those beyond ``schema`` are kept as text.  No types are inferred.
     ``source_file`` names the raw file in the lineage; by default each row
     records the name of the file it was read from.
     """
     report = report or RunReport()
-    bronze = add_lineage(csv_scan(spark, source, schema), source_file)
+    rows = scan_by_header(spark, source, schema, glob)
+    bronze = add_lineage(rows, source_file if source_file is not None else F.col(FILE))
+    bronze = bronze.select(*[c for c in rows.columns if c != FILE], *LINEAGE_COLUMNS)
     write_bronze(bronze, bronze_path, report, fmt)
     return report
 
@@ -117,24 +123,25 @@ def silver_build(
 ) -> RunReport:
     """Profile bronze, clean it into silver and replace the silver layer.
 
-    Duplicates are found on the raw columns only, lineage columns are carried
-    along.
+    Duplicates are found on all columns of the raw files; lineage columns are
+    carried along.
     """
     report = report or RunReport()
     bronze = layer_scan(spark, bronze_path, fmt)
-    raw_cols = [c for c in RAW_COLUMNS if c in bronze.columns]
-    lineage = [c for c in bronze.columns if c not in raw_cols]
-    # One shuffle groups identical raw rows: the groups are the deduplicated
-    # rows, and their copy counts give the quality report.
-    grouped = copy_counts(bronze, raw_cols, keep=lineage)
-    # The quality counts (weighted by copies) are observed while the groups are
-    # staged, so they need no pass of their own.
-    copies, observed = stage(grouped, "silver-copies", observe=copy_measures(raw_cols))
-    report.quality = {name: int(observed[name]) for name in quality_metric_names(raw_cols)}
-    log.info("quality report before cleaning: %s", report.quality)
-    silver = clean_from_copies(copies).select(*bronze.columns)
-    observe = [_rows()] + [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in silver.columns]
-    observed = layer_overwrite(silver, silver_path, fmt, observe=observe)
+    lineage = [c for c in bronze.columns if c in (*LINEAGE_COLUMNS, BATCH_DATE)]
+    raw_cols = [c for c in bronze.columns if c not in lineage]
+    with temporary_stages():
+        # One shuffle groups identical raw rows: the groups are the deduplicated
+        # rows, and their copy counts give the quality report.
+        grouped = copy_counts(bronze, raw_cols, keep=lineage)
+        # The quality counts (weighted by copies) are observed while the groups are
+        # staged, so they need no pass of their own.
+        copies, observed = stage(grouped, "silver-copies", observe=copy_measures(raw_cols))
+        report.quality = {name: int(observed[name]) for name in quality_metric_names(raw_cols)}
+        log.info("quality report before cleaning: %s", report.quality)
+        silver = clean_from_copies(copies).select(*bronze.columns)
+        observe = [_rows()] + [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in silver.columns]
+        observed = layer_overwrite(silver, silver_path, fmt, observe=observe)
     report.rows["silver"] = observed.pop("rows")
     report.silver_nulls = {k[len("null_"):]: v for k, v in observed.items()}
     report.paths["silver"] = silver_path
@@ -264,12 +271,13 @@ def publish_kpis(silver: DataFrame, root: str, top_n: int = 10, fmt: str = DEFAU
     stored once and the five folders are cut from it.
     """
     layout = Layout(root)
-    aggregate = stage(kpi_aggregate(silver), "kpi-aggregate")
     paths = {}
-    for name, frame in kpi_frames(silver, top_n, aggregate).items():
-        paths[name] = layout.kpi(name)
-        observed = layer_overwrite(frame, paths[name], fmt, observe=[_rows()])
-        log.info("%s rows written: %s", name, observed["rows"])
+    with temporary_stages():
+        aggregate = stage(kpi_aggregate(silver), "kpi-aggregate")
+        for name, frame in kpi_frames(silver, top_n, aggregate).items():
+            paths[name] = layout.kpi(name)
+            observed = layer_overwrite(frame, paths[name], fmt, observe=[_rows()])
+            log.info("%s rows written: %s", name, observed["rows"])
     return paths
 
 
@@ -278,6 +286,27 @@ def read_kpis(spark: SparkSession, paths: dict[str, str], fmt: str = DEFAULT_FOR
     return kpi_union({name: layer_scan(spark, path, fmt) for name, path in paths.items()})
 
 
+def output_report(spark: SparkSession, root: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """What a run has stored under ``root``: rows, transactions and total value of each layer and KPI folder.
+
+    Bronze and silver hold one row per transaction; bronze has no total, as its
+    values are not repaired yet.
+    """
+    layout = Layout(root)
+    rows, none = F.count(F.lit(1)), F.lit(None).cast("double")
+    per_row = {"bronze": (layout.bronze, none), "silver": (layout.silver, decimal_sum("export_value_usd"))}
+    grouped = {"gold": layout.gold, **{name: layout.kpi(name) for name in KPI_KEYS}}
+    measures = {name: (path, rows, total) for name, (path, total) in per_row.items()}
+    counted = F.coalesce(F.sum("transaction_count"), F.lit(0))
+    measures |= {name: (path, counted, decimal_sum("total_export_value")) for name, path in grouped.items()}
+    reports = [
+        layer_scan(spark, path, fmt).agg(rows.alias("row_count"), transactions.alias("transaction_count"), total.alias("total_export_value"))
+        .select(F.lit(name).alias("output_name"), "*")
+        for name, (path, transactions, total) in measures.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def published(spark: SparkSession, table: str = DASHBOARD_TABLE) -> DataFrame:
     """The published dashboard table, read by name."""
     return table_scan(spark, table)

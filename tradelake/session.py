@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -75,6 +78,27 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tradelake-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_temporary: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove every table that ``stage`` writes inside the block once the block ends.
+
+    For runs that store their result themselves.  A frame that still reads a
+    staged table must not leave the block.
+    """
+    tables: list[tuple[SparkSession, str]] = []
+    token = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for spark, path in tables:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stage(df: DataFrame, name: str = "stage", observe=()):
     """Materialise ``df`` once for several passes, cutting its lineage.
 
@@ -88,6 +112,8 @@ def stage(df: DataFrame, name: str = "stage", observe=()):
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
+    if _temporary.get() is not None:
+        _temporary.get().append((spark, path))
     observation = None
     if observe:
         observation = Observation(name)
