@@ -78,18 +78,19 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tradelake-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_temporary: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary", default=None)
+# The tables to remove at the end of each open block, the innermost block last.
+_temporary: ContextVar[tuple[list[tuple[SparkSession, str]], ...]] = ContextVar("temporary", default=())
 
 
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """Remove every table that ``stage`` writes inside the block once the block ends.
 
-    For runs that store their result themselves.  A frame that still reads a
-    staged table must not leave the block.
+    A frame that still reads such a table must not leave the block: store the
+    result, or stage it with ``keep``.
     """
     tables: list[tuple[SparkSession, str]] = []
-    token = _temporary.set(tables)
+    token = _temporary.set((*_temporary.get(), tables))
     try:
         yield
     finally:
@@ -99,7 +100,7 @@ def temporary_stages() -> Iterator[None]:
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def stage(df: DataFrame, name: str = "stage", observe=()):
+def stage(df: DataFrame, name: str = "stage", observe=(), keep: bool = False):
     """Materialise ``df`` once for several passes, cutting its lineage.
 
     The rows are written as a Parquet table in a new folder under the shared
@@ -108,12 +109,14 @@ def stage(df: DataFrame, name: str = "stage", observe=()):
     a lost executor costs a re-read rather than a recomputation.
 
     With ``observe`` (aggregate expressions), they are computed while the rows
-    are written and the result is ``(frame, {name: value})``.
+    are written and the result is ``(frame, {name: value})``.  With ``keep`` the
+    table outlives the innermost block of ``temporary_stages``.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    if _temporary.get() is not None:
-        _temporary.get().append((spark, path))
+    blocks = _temporary.get()[: -1 if keep else None]
+    if blocks:
+        blocks[-1].append((spark, path))
     observation = None
     if observe:
         observation = Observation(name)
