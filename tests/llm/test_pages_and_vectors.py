@@ -21,6 +21,13 @@ def test_archives_round_trip(spark, scratch):
     assert {k: x.refers_to for k, x in got.items() if x.type == "revisit"} == {"urn:page:2": "urn:page:1", "urn:page:4": "urn:page:3"}
 
 
+def test_long_pages_with_one_identifier_all_come_back(spark, scratch):
+    pages = [(1, None, "a" * 3000), (1, None, "b" * 2500), (None, None, "c" * 2600), (None, None, "c" * 2600)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/w", segment_bytes=700)
+    got = warc.read_archives(spark, f"{scratch}/w").collect()
+    assert sorted(x.payload.decode() for x in got) == sorted(p[2] for p in pages) and all(x.complete for x in got)
+
+
 def test_missing_segments_are_reported():
     parts = [{"record_id": "r", "segment": n, "type": "response", "refers_to": None, "uri": None, "digest": None, "total_length": t, "block": b"x"} for n, t in ((1, None), (3, 3))]
     assert warc.assemble(parts)["complete"] is False

@@ -7,6 +7,9 @@ worth checking.  There the distance between item and text is computed by the
 bit-parallel method of Myers, one machine operation on long integers for each
 character of the text.
 
+Short items occur by chance as soon as edits are allowed, or within longer words.
+They are searched as exact runs of whole words, and their hits are marked.
+
 Both sides are compared as lower-case words joined by single spaces, so case,
 punctuation and line breaks do not count as edits.
 """
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from tradelake.llm.frames import add_columns
 from tradelake.llm.spans import PlainText, phrase, slices
 
-LEAKS = "leaks array<struct<item_id: long, distance: int, first_word: int, last_word: int>>"
+LEAKS = "leaks array<struct<item_id: long, distance: int, first_word: int, last_word: int, short: boolean>>"
 
 
 def closest(item: str, text: str) -> tuple[int, int]:
@@ -52,12 +55,16 @@ def closest(item: str, text: str) -> tuple[int, int]:
 class Items:
     """Some benchmark items with the automaton of their pieces."""
 
-    def __init__(self, rows: list[tuple[int, str]], error_rate: float) -> None:
+    def __init__(self, rows: list[tuple[int, str]], error_rate: float, least: int) -> None:
         self.ids = [i for i, _ in rows]
         self.texts = [t for _, t in rows]
-        self.budgets = [int(len(t) * error_rate) for t in self.texts]
+        self.short = [len(t) < least for t in self.texts]
+        self.budgets = [0 if short else int(len(t) * error_rate) for t, short in zip(self.texts, self.short)]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (text, budget) in enumerate(zip(self.texts, self.budgets)):
+            if self.short[n]:
+                pieces.setdefault(f" {text} ", []).append((n, -1))
+                continue
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
             for begin, end in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[begin:end], []).append((n, begin))
@@ -93,12 +100,12 @@ class Items:
                 yield doc, item, found[0], int(first), int(last)
 
 
-def item_blocks(items: DataFrame, least: int, size: int) -> Iterator[list[tuple[int, str]]]:
+def item_blocks(items: DataFrame, size: int) -> Iterator[list[tuple[int, str]]]:
     """The items as plain texts, in blocks of about ``size`` characters that are read one after another."""
     block, total = [], 0
     for row in items.select(F.col("item_id").cast("long"), "text").where("text is not null").toLocalIterator():
         text = phrase(row[1])
-        if len(text) < least:
+        if not text:
             continue
         block.append((row[0], text))
         total += len(text)
@@ -114,13 +121,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, leas
 
     ``items`` holds item_id and text.  An item is found where its distance to
     some part of the document is at most ``error_rate`` times its length; the
-    closest place is given.  Items of fewer than ``least`` characters occur by
-    chance and are left out.  Documents without text have no leaks.  Items are
+    closest place is given.  Items of fewer than ``least`` characters are found
+    where their words stand unchanged, which may be chance; ``short`` marks
+    them.  Items without words, and documents without text, have no leaks.  Items are
     broadcast in blocks of ``block_chars`` characters, each of which goes
     through all documents.
     """
     context = docs.sparkSession.sparkContext
-    struct = pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("first_word", pa.int32()), ("last_word", pa.int32())])
+    struct = pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("short", pa.bool_())])
 
     def search(shared):
         def run(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -134,13 +142,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, leas
                 ends = np.append(plain.at, len(plain.text))[begins + counts] - 1
                 for doc, item, distance, first, last in items.search(plain, ends):
                     place = {"first_word": first - begins[doc], "last_word": last - begins[doc]}
-                    leaks[piece.first + doc].append({"item_id": items.ids[item], "distance": distance, **place})
+                    leaks[piece.first + doc].append({"item_id": items.ids[item], "distance": distance, **place, "short": items.short[item]})
             return [pa.array(leaks, pa.list_(struct))]
 
         return run
 
     found = docs.withColumn("leaks", F.lit(None).cast(LEAKS.split(" ", 1)[1]))
-    for number, block in enumerate(item_blocks(items, least, block_chars)):
-        more = add_columns(found.withColumnRenamed("leaks", "_before"), LEAKS, search(context.broadcast((block, error_rate))))
+    for number, block in enumerate(item_blocks(items, block_chars)):
+        more = add_columns(found.withColumnRenamed("leaks", "_before"), LEAKS, search(context.broadcast((block, error_rate, least))))
         found = more.withColumn("leaks", F.concat(F.coalesce("_before", F.array().cast(LEAKS.split(" ", 1)[1])), "leaks")).drop("_before")
     return found.withColumn("leaks", F.coalesce("leaks", F.array().cast(LEAKS.split(" ", 1)[1])))

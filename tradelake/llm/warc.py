@@ -89,6 +89,7 @@ def page_records(page: dict, segment_bytes: int) -> Iterator[bytes]:
             ("WARC-Type", "continuation"),
             ("WARC-Record-ID", f"<{page['record_id']}:{number}>"),
             ("WARC-Date", page["date"]),
+            ("WARC-Payload-Digest", dict(common)["WARC-Payload-Digest"]),
             ("WARC-Segment-Origin-ID", f"<{page['record_id']}>"),
             ("WARC-Segment-Number", number),
             ("WARC-Segment-Total-Length", len(block) if last else None),
@@ -96,7 +97,7 @@ def page_records(page: dict, segment_bytes: int) -> Iterator[bytes]:
         yield _record(headers, block[at : at + segment_bytes])
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_bytes: int = 1 << 16, records_per_file: int = 4096) -> None:
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_bytes: int = 1 << 14, records_per_file: int = 4096) -> None:
     """Store ``pages`` (page_id, url, html) as gzipped WARC files in the new folder ``path``.
 
     The payload is the html in UTF-8; null counts as empty.  Among pages with
@@ -178,6 +179,20 @@ def assemble(parts: list[dict]) -> dict:
     return out | {"payload_bytes": len(payload), "payload_digest": digest, "complete": first["digest"] in (None, digest), "payload": payload}
 
 
+def split_copies(parts: list[dict]) -> Iterator[list[dict]]:
+    """The segments of each record where several were stored under one identifier.
+
+    Different payloads are told apart by their digest, if all segments carry it;
+    equal ones have every segment as often as there are copies.
+    """
+    known = all(p["digest"] for p in parts)
+    for digest in sorted({p["digest"] for p in parts}) if known else [None]:
+        same = [p for p in parts if not known or p["digest"] == digest]
+        whole = {p["segment"]: p for p in same}
+        for _ in range(sum(p["segment"] == min(whole) for p in same)):
+            yield list(whole.values())
+
+
 def _batches(rows: Iterator[dict], schema: pa.Schema, sized: str) -> Iterator[pa.RecordBatch]:
     found, size = [], 0
     for row in rows:
@@ -210,7 +225,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def join_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _batches((assemble(x.as_py()) for x in batch.column("parts")), record, "payload")
+            yield from _batches((assemble(record) for x in batch.column("parts") for record in split_copies(x.as_py())), record, "payload")
 
     files = spark.read.format("binaryFile").load(path).select("content")
     parts = files.mapInArrow(parse, PART_SCHEMA)
