@@ -44,8 +44,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    return decontamination.find_leaks(docs, read_table(spark, folder, "benchmark")).where(F.size("leaks") == 0).select(*docs.columns)
+    """Drop documents that contain a benchmark item, but for short ones, which occur by chance."""
+    found = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    return found.where(~F.exists("leaks", lambda leak: ~leak["short"])).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
