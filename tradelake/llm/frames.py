@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tradelake.session import stage, temporary_stages
+
 
 def without(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """``frame`` without the columns of these names, whatever their case."""
@@ -46,8 +48,10 @@ def merged_counts(parts: DataFrame, depth: int = 3) -> dict[str | None, np.ndarr
             total[key] = total[key] + counts if key in total else counts
         return total
 
-    rows = parts.rdd.map(lambda row: {row["key"]: np.frombuffer(row["counts"], np.int64)})
-    return rows.treeAggregate({}, add, add, depth)
+    # Stored first, so that no task needs a second Python worker to read what the first one makes.
+    with temporary_stages():
+        rows = stage(parts, "counts").rdd.map(lambda row: {row["key"]: np.frombuffer(row["counts"], np.int64)})
+        return rows.treeAggregate({}, add, add, depth)
 
 
 MEMBER_BITS = 1 << 23
@@ -66,8 +70,9 @@ def members(keys: DataFrame, column: str, size: int = MEMBER_BITS) -> np.ndarray
             bits[batch.column(0).to_numpy() % size] = True
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()], pa.binary())], ["bits"])
 
-    rows = keys.select(column).mapInArrow(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row["bits"], np.uint8))
-    return rows.treeAggregate(np.zeros(size // 8, np.uint8), np.bitwise_or, np.bitwise_or, 3)
+    with temporary_stages():
+        rows = stage(keys.select(column).mapInArrow(mark, "bits binary"), "members").rdd.map(lambda row: np.frombuffer(row["bits"], np.uint8))
+        return rows.treeAggregate(np.zeros(size // 8, np.uint8), np.bitwise_or, np.bitwise_or, 3)
 
 
 def is_member(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
