@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.frames import add_columns
+from tradelake.llm.frames import add_columns, small_batches
 from tradelake.llm.spans import PlainText, phrase, slices
 
 LEAKS = "leaks array<struct<item_id: long, distance: int, first_word: int, last_word: int, short: boolean>>"
@@ -127,7 +127,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, leas
     broadcast in blocks of ``block_chars`` characters, each of which goes
     through all documents.
     """
-    context = docs.sparkSession.sparkContext
+    context = small_batches(docs).sparkSession.sparkContext
     struct = pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("short", pa.bool_())])
 
     def search(shared):

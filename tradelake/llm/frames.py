@@ -12,6 +12,22 @@ from pyspark.sql.types import StructType
 from tradelake.session import stage, temporary_stages
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 21
+
+
+def small_batches(frame: DataFrame) -> DataFrame:
+    """``frame``, whose session now sends rows to Python in batches of about 2 MiB.
+
+    By default a batch holds 10,000 rows, which for documents means tens of
+    megabytes in both Spark and Python.  A limit that the session has stays.
+    """
+    conf = frame.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return frame
+
+
 def without(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """``frame`` without the columns of these names, whatever their case."""
     gone = {n.lower() for n in names}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.frames import add_columns, merged_counts
+from tradelake.llm.frames import add_columns, merged_counts, small_batches
 from tradelake.llm.spans import slices
 
 CELLS = 1 << 16
@@ -64,7 +64,7 @@ def train(labelled: DataFrame) -> LanguageModel:
                         own[:CELLS] += np.bincount(grams[n, begin : end - n], minlength=CELLS)
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array([c.tobytes() for c in counts.values()], pa.binary())], ["key", "counts"])
 
-    known = labelled.select("lang", "text").where("lang is not null and text is not null")
+    known = small_batches(labelled).select("lang", "text").where("lang is not null and text is not null")
     found = merged_counts(known.mapInArrow(count, "key string, counts binary"))
     languages = sorted(found)
     counts = np.array([found[x] for x in languages], float).reshape(len(languages), CELLS + 1).T
@@ -79,7 +79,7 @@ def identify(docs: DataFrame, model: LanguageModel, drop_text: bool = False) ->
     learned nothing, get ``und`` with score 0.  Equal scores go to the language
     first in alphabetical order.  Existing columns of these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = small_batches(docs).sparkSession.sparkContext.broadcast(model)
 
     def predict(batch: pa.RecordBatch) -> list[pa.Array]:
         model = shared.value

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tradelake.llm.frames import add_columns
+from tradelake.llm.frames import add_columns, small_batches
 from tradelake.llm.spans import PlainText, phrase, slices
 
 # Phrases that name a licence, and its label.  Every place of these is counted.
@@ -153,4 +153,4 @@ def scan_licenses(docs: DataFrame, drop_text: bool = False) -> DataFrame:
     Label columns are comma-joined and empty without a finding.
     """
     fields = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, permissive boolean"
-    return add_columns(docs, fields, _scan, ["text"] * drop_text)
+    return add_columns(small_batches(docs), fields, _scan, ["text"] * drop_text)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.components import components
-from tradelake.llm.frames import is_member, members, merged_counts
+from tradelake.llm.frames import is_member, members, merged_counts, small_batches
 from tradelake.llm.spans import LOWER, Fingerprints, Powers, grams, mix, slices, words
 from tradelake.session import stage
 
@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     are linked with nothing and are their own component.  A null doc_id only
     names a component in which there is no other.
     """
-    keyed = docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
+    keyed = small_batches(docs).withColumn("_doc", F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col("_doc").alias("doc"), "text").where("text is not null")
     sets = stage(_prefixes(texts, n, percent), "near-prefixes")
     nodes = stage(sets.groupBy("node").agg(F.min_by(F.struct("doc", "size", "band", "bins"), "doc").alias("x")).select("node", "x.*"), "near-nodes")

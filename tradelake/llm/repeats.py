@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.frames import add_columns, split_members
+from tradelake.llm.frames import add_columns, small_batches, split_members
 from tradelake.llm.spans import Fingerprints, Powers, Slice, documents, slices
 from tradelake.session import stage
 
@@ -139,7 +139,7 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
     removed stretches), and drops ``text``.  Rows that agree in doc_id and text
     are copies of each other like any other two.  ``least`` must be even.
     """
-    keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_doc", F.xxhash64("doc_id", "text"))
+    keyed = small_batches(docs).withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_doc", F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col("_doc").alias("doc"), "text").where(F.octet_length("text") >= least)
     spans = stage(repeated_spans(texts, least), "repeats-spans").withColumnsRenamed({"doc": "_doc", "spans": "_spans"})
     cuttable, whole = split_members(keyed, "_doc", spans)
