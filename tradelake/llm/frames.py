@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelake.session import stage, temporary_stages
@@ -52,22 +53,28 @@ def add_columns(frame: DataFrame, fields: str, compute: Callable[[pa.RecordBatch
     return frame.mapInArrow(run, schema)
 
 
-def merged_counts(parts: DataFrame, depth: int = 3) -> dict[str | None, np.ndarray]:
-    """Sum the arrays of ``parts`` (key string, counts binary of int64) by key.
+def merged_counts(parts: DataFrame, combine: Callable = np.add, dtype: type = np.int64, at_once: int = 8) -> dict[str | None, np.ndarray]:
+    """Combine the arrays of ``parts`` (key string, counts binary) by key, by default to their sums.
 
-    The arrays are added pairwise on the executors, level by level, so that the
-    driver receives a few arrays of a fixed length, however many tasks made them.
+    Tasks combine about ``at_once`` arrays each, level by level, so that the
+    driver receives one array of a fixed length for each key, however many tasks
+    made them.
     """
 
-    def add(total: dict, more: dict) -> dict:
-        for key, counts in more.items():
-            total[key] = total[key] + counts if key in total else counts
-        return total
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[str | None, np.ndarray] = {}
+        for batch in batches:
+            for key, data in zip(batch.column("key").to_pylist(), batch.column("counts")):
+                values = np.frombuffer(data.as_buffer(), dtype)
+                total[key] = combine(total[key], values) if key in total else values.copy()
+        columns = pa.array(list(total), pa.string()), pa.array([v.tobytes() for v in total.values()], pa.binary())
+        yield pa.RecordBatch.from_arrays(columns, ["key", "counts"])
 
-    # Stored first, so that no task needs a second Python worker to read what the first one makes.
     with temporary_stages():
-        rows = stage(parts, "counts").rdd.map(lambda row: {row["key"]: np.frombuffer(row["counts"], np.int64)})
-        return rows.treeAggregate({}, add, add, depth)
+        parts = stage(parts, "counts")
+        while (most := parts.groupBy("key").count().agg(F.max("count")).first()[0] or 0) > 1:
+            parts = stage(parts.repartition(-(-most // at_once)).mapInArrow(join, "key string, counts binary"), "counts")
+        return {row["key"]: np.frombuffer(row["counts"], dtype) for row in parts.collect()}
 
 
 MEMBER_BITS = 1 << 23
@@ -84,11 +91,10 @@ def members(keys: DataFrame, column: str, size: int = MEMBER_BITS) -> np.ndarray
         bits = np.zeros(size, bool)
         for batch in batches:
             bits[batch.column(0).to_numpy() % size] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()], pa.binary())], ["bits"])
+        yield pa.RecordBatch.from_arrays([pa.array([""]), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["key", "counts"])
 
-    with temporary_stages():
-        rows = stage(keys.select(column).mapInArrow(mark, "bits binary"), "members").rdd.map(lambda row: np.frombuffer(row["bits"], np.uint8))
-        return rows.treeAggregate(np.zeros(size // 8, np.uint8), np.bitwise_or, np.bitwise_or, 3)
+    marks = keys.select(column).mapInArrow(mark, "key string, counts binary")
+    return merged_counts(marks, np.bitwise_or, np.uint8).get("", np.zeros(size // 8, np.uint8))
 
 
 def is_member(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
