@@ -67,7 +67,7 @@ def merged_counts(parts: DataFrame, combine: Callable = np.add, dtype: type = np
             for key, data in zip(batch.column("key").to_pylist(), batch.column("counts")):
                 values = np.frombuffer(data.as_buffer(), dtype)
                 total[key] = combine(total[key], values) if key in total else values.copy()
-        columns = pa.array(list(total), pa.string()), pa.array([v.tobytes() for v in total.values()], pa.binary())
+        columns = [pa.array(list(total), pa.string()), pa.array([v.tobytes() for v in total.values()], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["key", "counts"])
 
     with temporary_stages():
