@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.operators import audit, clean, dashboard, gold, landing, quality
+from tradelake.operators import audit, clean, dashboard, gold, landing, names, quality
 from tradelake.operators.median import median_frame
 from tradelake.schema import DASHBOARD_TABLE, MEDIAN_COLUMNS, RAW_COLUMNS
 from tradelake.session import run_folder, stage
@@ -361,3 +361,24 @@ def comparative_advantage_job(spark: SparkSession, folder: str) -> DataFrame:
 def country_total_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
     """How few records carry each country's total."""
     return gold.total_concentration(_silver(spark, folder))
+
+
+def exporter_name_typos_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exporter names that a single typing slip turns into each other."""
+    return names.name_typos(_silver(spark, folder))
+
+
+def outlier_free_gold_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold without implausibly large records, which are stored apart for review."""
+    from tradelake.plans import variants
+
+    paths = variants.build_outlier_free_gold(_silver(spark, folder), run_folder(spark, "outliers"))
+    return files.layer_scan(spark, paths["gold"])
+
+
+def region_enriched_silver_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver with missing regions taken from the country's other records."""
+    from tradelake.plans import variants
+
+    paths = variants.build_region_enriched_silver(_silver(spark, folder), run_folder(spark, "regions"))
+    return files.layer_scan(spark, paths["silver"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -82,6 +82,17 @@ def lines_with_header(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(files.select("file_name", "header"), "file_name", "left")
 
 
+def line_problem() -> Column:
+    """What is wrong with ``line`` under ``header``, else null (see ``malformed_lines``)."""
+    count, expected = field_count("line"), F.size(F.split(F.col("header"), ",", -1))
+    return (
+        F.when(F.col("line") == "", "empty")
+        .when(F.col("line") == F.col("header"), "header_repeat")
+        .when(count < expected, "too_few_fields")
+        .when(count > expected, "too_many_fields")
+    )
+
+
 def malformed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines that do not fit their file's header.
 
@@ -90,16 +101,8 @@ def malformed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     double quotes do not separate fields.
     """
     joined = lines_with_header(lines, files)
-    count = field_count("line")
-    expected = F.size(F.split(F.col("header"), ",", -1))
-    problem = (
-        F.when(F.col("line") == "", "empty")
-        .when(F.col("line") == F.col("header"), "header_repeat")
-        .when(count < expected, "too_few_fields")
-        .when(count > expected, "too_many_fields")
-    )
     return (
-        joined.select("line_id", "file_name", problem.alias("problem"), count.cast(IntegerType()).alias("field_count"))
+        joined.select("line_id", "file_name", line_problem().alias("problem"), field_count("line").cast(IntegerType()).alias("field_count"))
         .where(F.col("problem").isNotNull())
     )
 

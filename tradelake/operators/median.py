@@ -94,15 +94,15 @@ def median_frame(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 NEARLY = 1 - 1e-9  # a sum this close to half has reached it
 
 
-def half_way(rows: DataFrame, by: Sequence[str], from_top: bool = False) -> DataFrame:
-    """The value of each group at which half of the group is reached.
+def half_way(rows: DataFrame, by: Sequence[str], from_top: bool = False, share: float = 0.5) -> DataFrame:
+    """The value of each group at which half of the group, or another ``share`` of it, is reached.
 
     ``rows`` has the columns ``by``, none of them null, and ``value``, neither
     null nor NaN.  Rows are counted from the smallest value up, which gives the
     lower median; ``from_top``, values are added from the largest down, none of
     them negative.  Besides ``by`` and ``value`` the result has copies, the rows
     with that value; rows_before, the rows before it; reached, what these make up
-    (their number or sum); and goal, the half that was sought.
+    (their number or sum); and goal, the share that was sought.
 
     Every pass counts buckets of all groups and keeps one bucket of each, so a
     group that holds most rows is never sorted in one task.  ``rows`` is read a
@@ -127,7 +127,7 @@ def half_way(rows: DataFrame, by: Sequence[str], from_top: bool = False) -> Data
             F.max(value).alias("most"),
             *[F.max(c).alias(c) for c in carried],
         )
-        goal = F.sum(weight).over(group) / 2 * (NEARLY if from_top else 1) if ranges is None else F.col("goal")
+        goal = F.sum(weight).over(group) * share * (NEARLY if from_top else 1) if ranges is None else F.col("goal")
         sums = counts.withColumns({"goal": goal, "running": F.col("reached") + F.sum(weight).over(order), "last": F.lead("n").over(order).isNull()})
         sums = sums.withColumn("there", (F.col("running") >= F.col("goal")) | F.col("last"))
         first = sums.withColumn("nth", F.count_if("there").over(order)).withColumn("rows_before", F.col("rows_before") + F.sum("n").over(order) - F.col("n"))

@@ -23,8 +23,8 @@ FILE = "source_file"
 HEADERS_AT_ONCE = 16
 
 
-def file_headers(spark: SparkSession, path: str, glob: str = "*") -> list[tuple[str, str]]:
-    """Path and first line of every file in ``path`` (or of the file itself) whose name fits ``glob``; empty files are left out."""
+def first_lines(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, str]]:
+    """Path and first line of each of ``files``; empty files are left out."""
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
     codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
 
@@ -37,12 +37,16 @@ def file_headers(spark: SparkSession, path: str, glob: str = "*") -> list[tuple[
         finally:
             reader.close()
 
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path")  # names only, no contents
-    files = [row["path"] for row in listing.collect()]
     with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
         return [(file, line) for file, line in zip(files, pool.map(first_line, files)) if line is not None]
 
 
+def file_headers(spark: SparkSession, path: str, glob: str = "*") -> list[tuple[str, str]]:
+    """Path and first line of every file in ``path`` (or of the file itself) whose name fits ``glob``; empty files are left out."""
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path")  # names only, no contents
+    return first_lines(spark, [row["path"] for row in listing.collect()])
+
+
 def column_names(headers: Sequence[Sequence[str]], known: Sequence[str]) -> dict[str, str]:
     """The column that each header name fills.
 
