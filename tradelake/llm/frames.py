@@ -72,8 +72,11 @@ def merged_counts(parts: DataFrame, combine: Callable = np.add, dtype: type = np
 
     with temporary_stages():
         parts = stage(parts, "counts")
-        while (most := parts.groupBy("key").count().agg(F.max("count")).first()[0] or 0) > 1:
-            parts = stage(parts.repartition(-(-most // at_once)).mapInArrow(join, "key string, counts binary"), "counts")
+        most = parts.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+        while most > 1:
+            # Every task returns one array for each key, so there are as many as tasks at most.
+            most = -(-most // at_once)
+            parts = stage(parts.repartition(most).mapInArrow(join, "key string, counts binary"), "counts")
         return {row["key"]: np.frombuffer(row["counts"], dtype) for row in parts.collect()}
 
 

@@ -138,6 +138,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, perc
     for side in "ab":
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("doc").alias(f"doc_{side}"), F.col("bins").alias(f"bins_{side}")), side)
     pairs = stage(pairs.mapInArrow(by_bins, "a long, b long, doc_a long, doc_b long"), "near-pairs")
+    if pairs.isEmpty():
+        return pairs.select("a", "b")
     # Texts stay where they are read; only the sets that may be needed are stored and moved.
     wanted = texts.sparkSession.sparkContext.broadcast(members(pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")), "doc"))
     sets = stage(texts.select("doc", "text").mapInArrow(read_sets, "doc long, set binary"), "near-sets")
@@ -196,7 +198,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     split = roots.where("low < high").select(F.col("band").alias("x"), F.col("band").alias("y"))
     missing = expand(second.union(split)).where("a < b or a > b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _verified(missing, nodes, texts, n, percent)
-    found = stage(components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)), "near-components")
+    if not more.isEmpty():
+        found = stage(components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)), "near-components")
 
     named = keyed.select("doc_id", F.col("_doc").alias("doc")).distinct().join(sets.select("doc", "node", "size").distinct(), "doc")
     named = stage(named.join(found, "node", "left").withColumn("root", F.coalesce("root", "node")), "near-named")
