@@ -46,3 +46,19 @@ def test_top_k_equals_a_full_sort(spark):
         best = [i for i in np.lexsort((ids, -scores)) if i != q][:7]
         want |= {(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)}
     assert {tuple(x) for x in got} == want and len(got) == len(want)
+
+
+def test_queries_are_not_copied_through_the_driver(spark):
+    """The copies of the queries would outgrow it, however small the tables look."""
+    frame = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(200)], "vec_id long, embedding array<float>")
+    found = nearest.top_k(frame, frame.where("vec_id % 20 = 0"), k=3, query_rows=4, vector_rows=2)
+    assert found.count() == 30
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_large_components_keep_their_exact_scores(spark):
+    rows = [(i, [float(x)]) for i, x in enumerate((3, -2.0**20, 2.0**33, 200, -128))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.top_k(frame, frame, k=4, scale=1.0, vector_rows=1).collect()
+    assert {(x.query_id, x.vec_id): x.score for x in got} == {(i, j): int(a * b) for i, (a,) in rows for j, (b,) in rows if i != j}
