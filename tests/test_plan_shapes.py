@@ -3,7 +3,7 @@
 import os
 
 from tradelake import jobs
-from tradelake.operators import dashboard, gold, quality
+from tradelake.operators import clean, dashboard, gold, quality
 from tradelake.sources import tables
 
 
@@ -51,3 +51,11 @@ def test_dashboard_and_kpis_read_their_input_once(spark, data_dir, scratch):
     silver = tables.trade_records(spark, folder)
     text = plan_text(gold.kpi_aggregate(silver))
     assert text.count("FileScan parquet") == 1 and "Expand" in text
+
+
+def test_rows_are_moved_once_before_copies_are_sought(spark, data_dir):
+    """Grouped where they are read, all rows of a task would be held there."""
+    raw = tables.trade_records(spark, os.path.join(data_dir, "sf0.001"))
+    for df in (clean.drop_duplicates(raw), clean.drop_duplicates(raw, ["region"]), quality.copy_counts(raw), quality.duplicate_groups(raw)):
+        text = plan_text(df)
+        assert text.count("Exchange") == 1 and text.rindex("Aggregate") < text.index("Exchange")

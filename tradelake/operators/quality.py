@@ -2,8 +2,8 @@
 
 Every count here only reports: no row is rejected.  A null never satisfies a
 predicate, and an empty input gives zeros rather than nulls.  The combined
-report takes a single shuffle: rows are grouped once by all columns (which
-collapses copies map-side) and every metric is a weighted sum over the groups.
+report takes a single shuffle: rows are grouped once by all columns and every
+metric is a weighted sum over the groups.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
 
 from tradelake.functions.numeric import parse_number
 from tradelake.schema import LAST_VALID_YEAR
@@ -23,6 +24,21 @@ def _zero_if_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(0).cast("bigint"))
 
 
+def copies_together(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``df`` dealt so that rows which agree in ``cols`` share a task, ready to be grouped by them.
+
+    Most rows differ from all others.  Grouped where they are read they would
+    all be held in memory there without getting fewer, as many as a task reads.
+    So they are moved first, and a task holds the distinct rows of its share
+    only; of a large set of copies, which it reads one by one, that is one row.
+    Fractions take no part in dealing, as equal ones (0.0 and -0.0) may have
+    several forms.
+    """
+    inexact = (DoubleType, FloatType, ArrayType, MapType, StructType)
+    dealt_by = [c for c in cols if not isinstance(df.schema[c].dataType, inexact)]
+    return df.repartition(*dealt_by) if dealt_by else df
+
+
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
     """One row: the number of rows."""
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -43,7 +59,7 @@ def duplicate_count(df: DataFrame, cols: Sequence[str] | None = None, name: str
     Null equals null and NaN equals NaN, as in Spark's grouping.
     """
     cols = list(cols or df.columns)
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+    grouped = copies_together(df, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
     return grouped.agg(_zero_if_null(F.sum(F.col(_COPIES) - 1)).alias(name))
 
 
@@ -51,7 +67,8 @@ def duplicate_groups(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     """Each distinct row that occurs at least twice, with its number of copies."""
     cols = list(cols or df.columns)
     return (
-        df.groupBy(*cols)
+        copies_together(df, cols)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
@@ -88,7 +105,7 @@ def copy_counts(df: DataFrame, cols: Sequence[str] | None = None, keep: Sequence
     aggs = [F.count(F.lit(1)).alias(_COPIES)]
     if keep:
         aggs.append(F.min(F.struct(*[F.col(c) for c in keep])).alias("__kept"))
-    grouped = df.groupBy(*cols).agg(*aggs)
+    grouped = copies_together(df, cols).groupBy(*cols).agg(*aggs)
     if keep:
         grouped = grouped.select(*cols, *[F.col(f"__kept.{c}").alias(c) for c in keep], _COPIES)
     return grouped
