@@ -6,6 +6,8 @@ import os
 import pytest
 
 from tests.tiny import TINY_ROWS, tiny
+from pyspark.sql import functions as F
+
 from tradelake.operators import audit, clean, gold
 from tradelake.plans import medallion
 from tradelake.schema import RAW_COLUMNS
@@ -116,3 +118,16 @@ def test_group_keys_are_those_of_silver(spark):
     raw = tiny(spark)
     keys = ["country", "year", "product_category"]
     assert rows_of(clean.clean_group_keys(raw)) == rows_of(clean.clean_silver(raw).select(*keys))
+
+
+def test_equal_states_are_compared_without_moving_their_rows(spark):
+    """Nulls in other places, zeros of both signs and rows that come twice must still tell apart or agree."""
+    kinds = "name string, place string, v double"
+    first = spark.createDataFrame([("x", None, 0.0), ("x", None, 0.0), (None, "x", float("nan")), ("y", "z", 1.0)], kinds)
+    same = spark.createDataFrame([("y", "z", 1.0), (None, "x", float("nan")), ("x", None, -0.0), ("x", None, 0.0)], kinds)
+    other = spark.createDataFrame([(None, "x", 0.0), ("x", None, 0.0), (None, "x", float("nan")), ("y", "z", 1.0)], kinds)
+    assert tuple(audit.stored_differences(first, same).first()) == (4, 4, 0, 0, True)
+    assert tuple(audit.stored_differences(first, other).first()) == (4, 4, 1, 1, False)
+    state = first.withColumns({"_first": F.lit(1), "_second": F.lit(0)}).unionByName(first.withColumns({"_first": F.lit(0), "_second": F.lit(1)}))
+    rows, alike = audit._rows_apart(state, first.columns)
+    assert rows.isEmpty() and alike.agg(F.sum("a"), F.sum("b")).first() == (4, 4)

@@ -93,6 +93,28 @@ def row_count_by_layer(raw: DataFrame, bronze: DataFrame, silver: DataFrame, gol
     return out
 
 
+_BUCKETS = 1 << 16
+
+
+def _rows_apart(both: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may differ between two states, and the row numbers (a, b) of all others.
+
+    Rows are dealt into buckets by a hash.  Where both states have the same
+    number of rows and the same sums of two more hashes, a bucket holds the same
+    rows, so only those of other buckets have to be moved and compared.
+    """
+    # Hashes pass over nulls, so the places of nulls are hashed as well.
+    row = [F.array(*[F.col(c).isNull() for c in keys]), *keys]
+    bucket = F.pmod(F.xxhash64(*row), F.lit(_BUCKETS))
+    sign = F.col("_first") - F.col("_second")
+    # 40 bits of each hash, so that no sum exceeds a long.
+    sums = [F.sum(sign * F.shiftright(F.xxhash64(F.lit(seed), *row), 24)).alias(f"sum_{seed}") for seed in (1, 2)]
+    buckets = both.groupBy(bucket.alias("_bucket")).agg(F.sum("_first").alias("a"), F.sum("_second").alias("b"), *sums)
+    same = (F.col("a") == F.col("b")) & (F.col("sum_1") == 0) & (F.col("sum_2") == 0)
+    apart = F.broadcast(buckets.where(~same).select("_bucket"))
+    return both.withColumn("_bucket", bucket).join(apart, "_bucket", "left_semi").drop("_bucket"), buckets.where(same)
+
+
 def stored_differences(first: DataFrame, second: DataFrame, ignore=("ingestion_timestamp",), close=("total_export_value", "avg_growth_rate")) -> DataFrame:
     """One row that compares two states of a table row for row, repeats counted.
 
@@ -106,7 +128,11 @@ def stored_differences(first: DataFrame, second: DataFrame, ignore=("ingestion_t
     keys = [c for c in second.columns if c not in ignore and c not in close]
     values = F.struct(F.lit(0).alias("_"), *close)  # a struct must have a field
     sides = [df.select(*keys, values.alias("values"), F.lit(a).alias("_first"), F.lit(b).alias("_second")) for df, a, b in ((first, 1, 0), (second, 0, 1))]
-    counts = sides[0].unionByName(sides[1]).groupBy(*keys, "values").agg(F.sum("_first").alias("a"), F.sum("_second").alias("b"))
+    both = sides[0].unionByName(sides[1])
+    alike = None
+    if not close:
+        both, alike = _rows_apart(both, keys)
+    counts = both.groupBy(*keys, "values").agg(F.sum("_first").alias("a"), F.sum("_second").alias("b"))
     if close:
         ones = [F.max(F.when(F.col(n) > 0, F.col("values"))).alias(f"values_{n}") for n in ("a", "b")]
         kinds = counts.groupBy(*keys).agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum(F.greatest("a", "b") - F.least("a", "b")).alias("apart"), *ones)
@@ -121,6 +147,8 @@ def stored_differences(first: DataFrame, second: DataFrame, ignore=("ingestion_t
         counts = kinds.select("a", "b", lost.alias("lost"), added.alias("added"))
     else:
         counts = counts.select("a", "b", F.greatest(F.col("a") - F.col("b"), F.lit(0)).alias("lost"), F.greatest(F.col("b") - F.col("a"), F.lit(0)).alias("added"))
+    if alike is not None:
+        counts = counts.unionByName(alike.select("a", "b", F.lit(0).cast("long").alias("lost"), F.lit(0).cast("long").alias("added")))
     names = {"a": "rows_first", "b": "rows_second", "lost": "rows_lost", "added": "rows_added"}
     total = counts.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("long").alias(name) for x, name in names.items()])
     return total.withColumn("unchanged", F.expr("rows_lost = 0 and rows_added = 0"))

@@ -79,6 +79,8 @@ def layer_overwrite(
         obs = Observation("layer_write")
         df = df.observe(obs, *observe)
     writer = df.write.format(fmt).mode("overwrite")
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
