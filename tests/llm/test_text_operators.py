@@ -221,3 +221,16 @@ def test_near_duplicates_of_rows_that_repeat(spark):
     rows = [(3, base)] * 4 + [(5, base + " more")] * 3 + [(7, base + " end")] + [(9, "another text")] * 2
     got = near_duplicates.near_duplicates(frame(spark, rows)).select("doc_id", "n_shingles", "component_id").collect()
     assert sorted(got) == [(3, 96, 3)] * 4 + [(5, 97, 3)] * 3 + [(7, 97, 3)] + [(9, 1, 9)] * 2
+
+
+def test_quality_models_learn_from_all_trusted_documents(spark, monkeypatch):
+    docs = spark.range(21_000).selectExpr("id as doc_id", "concat('word ', id) as text", "'en' as lang")
+    seen = {}
+    for module in (perplexity, word_pairs):
+        def train(trusted, module=module, original=module.train):
+            seen[module] = trusted.count()
+            return original(trusted)
+
+        monkeypatch.setattr(module, "train", train)
+    perplexity.judge_quality(docs, docs.where("doc_id < 20500"))
+    assert seen == {perplexity: 20_500, word_pairs: 20_500}
