@@ -4,6 +4,7 @@ import os
 
 from tradelake import jobs
 from tradelake.operators import clean, dashboard, gold, quality
+from tradelake.session import stage
 from tradelake.sources import tables
 
 
@@ -59,3 +60,19 @@ def test_rows_are_moved_once_before_copies_are_sought(spark, data_dir):
     for df in (clean.drop_duplicates(raw), clean.drop_duplicates(raw, ["region"]), quality.copy_counts(raw), quality.duplicate_groups(raw)):
         text = plan_text(df)
         assert text.count("Exchange") == 1 and text.rindex("Aggregate") < text.index("Exchange")
+
+
+def test_jobs_move_rows_before_they_drop_copies(spark, data_dir, monkeypatch):
+    """What silver, its group keys and the medians store first, which gold and the dashboard start from too."""
+    plans = []
+
+    def recorded(df, *args, **kwargs):
+        plans.append(plan_text(df))
+        return stage(df, *args, **kwargs)
+
+    for module in (clean, jobs):
+        monkeypatch.setattr(module, "stage", recorded)
+    for job in (jobs.clean_silver_exact_job, jobs.groups_by_year_job, jobs.impute_median_job):
+        plans.clear()
+        job(spark, os.path.join(data_dir, "sf0.001"))
+        assert plans[0].count("Exchange") == 1 and plans[0].rindex("Aggregate") < plans[0].index("Exchange")
